@@ -15,7 +15,7 @@ _NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def parse_iso_date(col: Column) -> Column:
     """A real calendar date written YYYY-MM-DD (year 0001-9999), else null."""
-    day = F.try_to_date(F.substring(col, 1, 10), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd")
     ok = col.rlike(_DATE_TEXT) & (F.substring(col, 1, 4) != F.lit("0000"))
     return F.when(ok, day)
 

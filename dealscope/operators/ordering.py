@@ -50,13 +50,17 @@ def number_within_groups(
         tagged.groupBy("_part", *group_cols)
         .agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
         .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .select(
+            F.col("_part").alias("_o_part"),
+            *[F.col(g).alias(f"_o_{g}") for g in group_cols],
+            "_first",
+            "_before",
+        )
     )
-    cond = [tagged["_part"] == offsets["_part"]] + [
-        tagged[g].eqNullSafe(offsets[g]) for g in group_cols
-    ]
+    cond = [F.col("_part") == F.col("_o_part")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group_cols]
     joined = tagged.join(offsets, cond, "inner")
-    position = (offsets["_before"] + tagged["_idx"] - offsets["_first"] + 1).alias(name)
-    return joined.select(*[tagged[c] for c in df.columns], position)
+    position = (F.col("_before") + F.col("_idx") - F.col("_first") + 1).alias(name)
+    return joined.select(*df.columns, position)
 
 
 def top_k_within_groups(

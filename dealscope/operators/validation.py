@@ -10,8 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealscope.functions.coerce import parse_flag, parse_iso_date, parse_number
 from dealscope.functions.text import strip_unicode
@@ -186,6 +187,27 @@ def quarantine_invalid_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType() if c in ("batch_id", "row_index") else T.TimestampType() if c == "received_at" else T.StringType()) for c in RAW_ROW_COLUMNS]
+    + [T.StructField("failed_fields", T.ArrayType(T.StringType()))]
+)
+
+
+def split_valid(rows: DataFrame, quarantine_path: str) -> DataFrame:
+    """Writes failing rows with their failed fields to ``quarantine_path``; returns the passing rows.
+
+    The quarantine is written once, as its own table; the passing rows stay lazy so
+    that the next step (conforming, loading) reads them in its own pass.
+    """
+    quarantine_invalid_rows(rows).write.mode("errorifexists").parquet(quarantine_path)
+    return passing_rows(rows)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """A quarantine table written by :func:`split_valid`."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+
+
 def passing_rows(rows: DataFrame) -> DataFrame:
     """Raw rows without any violation."""
     return rows.where(F.size(violations_column()) == 0)
@@ -206,6 +228,33 @@ def conform_columns(rows: DataFrame) -> DataFrame:
     return conform(passing_rows(rows))
 
 
+LOAD_SUMMARY_SCHEMA = "total_rows bigint, failed_rows bigint, duplicate_ids bigint, loaded boolean, rows_written bigint"
+
+
+def full_refresh_load(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
+    """All-or-nothing load of distinct raw rows into the stored table at ``table_path``.
+
+    Every row is validated and deal_id uniqueness is checked, both as one action,
+    before anything is written. Only when no row fails and no id repeats is the
+    table replaced (partitioned by year, committed with a ``_SUCCESS`` marker);
+    otherwise the old table stays untouched. Returns one summary row, whose
+    ``rows_written`` is counted while the rows are written.
+    """
+    from dealscope.operators.batches import load_verdict
+    from dealscope.sources.deal_table import write_deal_table
+
+    verdict = load_verdict(rows).first()
+    written = 0
+    if verdict["loaded"]:
+        observed = Observation("rows_written")
+        write_deal_table(conform(rows).drop(*ROW_KEY).observe(observed, F.count(F.lit(1)).alias("n")), table_path)
+        written = observed.get["n"]
+    return spark.createDataFrame(
+        [(verdict["total_rows"], verdict["failed_rows"], verdict["duplicate_ids"], bool(verdict["loaded"]), written)],
+        LOAD_SUMMARY_SCHEMA,
+    )
+
+
 def check_unique_key(rows: DataFrame) -> DataFrame:
     """Non-null deal ids carried by two or more distinct raw rows."""
     return (

@@ -23,6 +23,8 @@ DEAL_FIELDS = [
     "status",
 ]
 STORED_COLUMNS = DEAL_FIELDS + ["announced_year"]
+# Stored columns apart from the key: what two rows must share to be the same deal.
+STORED_FACTS = [c for c in STORED_COLUMNS if c != "deal_id"]
 
 # Fields that describe a deal apart from its key.
 FACT_FIELDS = [c for c in DEAL_FIELDS if c != "deal_id"]

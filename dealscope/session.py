@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
+
+    A cluster session must name one that every executor can reach. Only a session
+    with a local master and no such setting gets a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root is not None:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root is None:
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder every executor can reach"
-            )
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="dealscope-checkpoints-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
