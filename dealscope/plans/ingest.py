@@ -361,3 +361,20 @@ SELECT c.batch_id, c.row_index, c.deal_id,
                  IS NOT DISTINCT FROM struct_pack({", ".join(f"b.{x}" for x in STORED_COLUMNS if x != "deal_id")})
             THEN 'same' ELSE 'changed' END AS change_kind
 FROM clean c LEFT JOIN deal_book b USING (deal_id)"""
+
+
+# Final counts of the streaming posture tally: passing distinct rows per (area, posture).
+STREAM_POSTURE_COUNTS_SQL = f"WITH {CLEAN_SQL} SELECT capability_area, build_buy_partner, count(*) AS count FROM clean GROUP BY ALL"
+
+# Final figures of the streaming intake monitor, per UTC day of receipt.
+STREAM_DAILY_INTAKE_SQL = f"""
+WITH {VIOLATIONS_SQL}, failing AS (SELECT DISTINCT batch_id, row_index FROM viol),
+dl AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS delivered_rows FROM deal_feed GROUP BY ALL),
+ds AS (
+  SELECT CAST(timezone('UTC', r.received_at) AS DATE) AS day, count(*) AS distinct_rows,
+         count(*) - count(f.row_index) AS passing_rows, count(f.row_index) AS failing_rows
+  FROM raw r LEFT JOIN failing f USING (batch_id, row_index) GROUP BY ALL
+)
+SELECT dl.day, dl.delivered_rows, coalesce(ds.distinct_rows, 0) AS distinct_rows,
+       coalesce(ds.passing_rows, 0) AS passing_rows, coalesce(ds.failing_rows, 0) AS failing_rows
+FROM dl LEFT JOIN ds USING (day)"""
