@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.operators.validation import conform, violations_column
+from dealscope.operators.validation import conform, failed_column
 from dealscope.schema import STORED_COLUMNS, STORED_FACTS
 
 
 def judged(rows: DataFrame) -> DataFrame:
     """Distinct raw rows with ``failed``: the row has at least one violation."""
-    return rows.withColumn("failed", F.size(violations_column()) > 0)
+    return rows.withColumn("failed", failed_column())
 
 
 def _per_key_and_id(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -164,7 +164,7 @@ def late_batches(arrivals: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
 def conformed_with_arrival(rows: DataFrame) -> DataFrame:
     """Passing rows as stored columns, with their batch's earliest receipt time."""
     arrivals = batch_arrivals(rows)
-    passing = rows.where(F.size(violations_column()) == 0)
+    passing = rows.where(~failed_column())
     return conform(passing).join(arrivals, "batch_id")
 
 
@@ -198,7 +198,7 @@ def merge_accepted_batches(book: DataFrame, rows: DataFrame, verdicts: DataFrame
     """
     accepted = verdicts.where("accepted").select("batch_id", F.col("received_at").alias("_at"))
     incoming = (
-        conform(rows.where(F.size(violations_column()) == 0))
+        conform(rows.where(~failed_column()))
         .join(accepted, "batch_id")
         .select(
             F.struct(F.lit(1).alias("src"), F.col("_at"), F.col("batch_id")).alias("_version"),

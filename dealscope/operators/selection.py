@@ -6,12 +6,12 @@ and a company list (null or empty = any; matched on either party, whole text).
 Two physical strategies:
 
 * Presets are a small configuration table. When it holds at most
-  ``INLINE_PRESET_LIMIT`` rows (checked), each preset becomes one predicate and a
-  deal row emits one output row per matching preset: a single narrow pass over
-  the deals, no join, no shuffle, inside whole-stage codegen.
-* Beyond that bound nothing is brought to the driver: deals and presets are both
-  exploded to (condition kind, value) keys, equi-joined, and a deal is selected
-  when it meets every condition kind its preset constrains.
+  ``BROADCAST_PRESET_LIMIT`` rows (counted before planning), it is broadcast and
+  every deal row is tested against each preset's conditions in the scan's own
+  stage: no shuffle of the deals, and a deal emits one row per preset it matches.
+* Beyond that bound, deals and presets are both exploded to (condition kind,
+  value) keys and equi-joined, and a deal is selected when it meets every
+  condition kind its preset constrains.
 """
 
 from __future__ import annotations
@@ -23,48 +23,38 @@ from pyspark.sql import functions as F
 
 from dealscope.schema import PRESET_FACET_LISTS
 
-INLINE_PRESET_LIMIT = 256
+BROADCAST_PRESET_LIMIT = 10_000
 
 YEAR, FACETS, PARTIES = "year", "facets", "parties"
 ALL_CONDITIONS = (YEAR, FACETS, PARTIES)
 
 
-def _preset_predicate(p, conditions) -> Column:
+def _preset_condition(conditions) -> Column:
+    """Join condition between a deal row and a preset row, over the preset's own columns."""
     parts: list[Column] = []
-    year = F.col("announced_year")
     if YEAR in conditions:
-        if p["year_from"] is not None:
-            parts.append(year >= F.lit(p["year_from"]))
-        if p["year_to"] is not None:
-            parts.append(year <= F.lit(p["year_to"]))
+        year = F.col("announced_year")
+        parts.append(F.col("year_from").isNull() | (year >= F.col("year_from")))
+        parts.append(F.col("year_to").isNull() | (year <= F.col("year_to")))
     if FACETS in conditions:
         for list_col, deal_col in PRESET_FACET_LISTS.items():
-            values = p[list_col]
-            if values is None:
-                continue
-            allowed = sorted({v for v in values if v is not None})
-            has_null = any(v is None for v in values)
-            if not allowed:
-                parts.append(F.lit(False) if not has_null else F.lit(None).cast("boolean"))
-            else:
-                parts.append(F.col(deal_col).isin(allowed))
+            parts.append(F.col(list_col).isNull() | F.array_contains(F.col(list_col), F.col(deal_col)))
     if PARTIES in conditions:
-        companies = p["companies"]
-        if companies:
-            names = sorted({c for c in companies if c is not None})
-            if names:
-                parts.append(F.col("acquirer").isin(names) | F.col("target_or_partner").isin(names))
-            else:
-                parts.append(F.lit(False))
+        names = F.col("companies")
+        parts.append(
+            names.isNull()
+            | (F.size(names) == 0)
+            | F.array_contains(names, F.col("acquirer"))
+            | F.array_contains(names, F.col("target_or_partner"))
+        )
     return reduce(lambda a, b: a & b, parts, F.lit(True))
 
 
-def _inline_selection(deals: DataFrame, presets: list, conditions) -> DataFrame:
-    hits = [F.when(_preset_predicate(p, conditions), F.lit(p["preset_id"])) for p in presets]
-    if not hits:
-        return deals.select(F.lit(None).cast("long").alias("preset_id"), *deals.columns).where(F.lit(False))
-    matched = F.array_compact(F.array(*hits))
-    return deals.select(F.explode(matched).alias("preset_id"), *deals.columns)
+def _broadcast_selection(deals: DataFrame, presets: DataFrame, conditions) -> DataFrame:
+    """Each deal row is matched against the broadcast presets in one narrow pass."""
+    needed = ["preset_id", "year_from", "year_to", *PRESET_FACET_LISTS, "companies"]
+    chosen = deals.join(F.broadcast(presets.select(*needed)), _preset_condition(conditions), "inner")
+    return chosen.select("preset_id", *[deals[c] for c in deals.columns])
 
 
 def _joined_selection(deals: DataFrame, presets: DataFrame, conditions) -> DataFrame:
@@ -120,12 +110,15 @@ def select_deals(
     deals: DataFrame,
     presets: DataFrame,
     conditions=ALL_CONDITIONS,
-    inline_limit: int = INLINE_PRESET_LIMIT,
+    broadcast_limit: int = BROADCAST_PRESET_LIMIT,
 ) -> DataFrame:
-    """``deals`` with a ``preset_id`` column: one row per (preset, deal it selects)."""
-    head = presets.limit(inline_limit + 1).collect()
-    if len(head) <= inline_limit:
-        return _inline_selection(deals, head, conditions)
+    """``deals`` with a ``preset_id`` column: one row per (preset, deal it selects).
+
+    The preset table is counted first (up to ``broadcast_limit`` + 1 rows); only a
+    table within the limit is broadcast.
+    """
+    if presets.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        return _broadcast_selection(deals, presets, conditions)
     return _joined_selection(deals, presets, conditions)
 
 

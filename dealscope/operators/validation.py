@@ -7,8 +7,9 @@ row is reported rather than only the first bad row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -93,9 +94,26 @@ def _first_failure(field_rules: list[Rule]) -> Column:
 
 
 def violations_column() -> Column:
-    """array<struct<field, rule, value>>: each field's first failure, in stored field order."""
+    """array<struct<field, rule, value>>: one slot per field in stored order, null when the field passes."""
+    rules = deal_rules()
+    return F.array(*[_first_failure(rules[f]) for f in DEAL_FIELDS])
+
+
+def _fails(field_rules: list[Rule]) -> Column:
+    return reduce(lambda a, b: a | b, [F.coalesce(r.fails(), F.lit(False)) for r in field_rules])
+
+
+def failed_column() -> Column:
+    """True when any field of the row has a violation."""
     rules = deal_rules()
-    return F.array_compact(F.array(*[_first_failure(rules[f]) for f in DEAL_FIELDS]))
+    return reduce(lambda a, b: a | b, [_fails(rules[f]) for f in DEAL_FIELDS])
+
+
+def failed_fields_column() -> Column:
+    """array<string>: names of the failing fields, in stored order (empty for a passing row)."""
+    rules = deal_rules()
+    names = F.concat_ws(",", *[F.when(_fails(rules[f]), F.lit(f)) for f in DEAL_FIELDS])
+    return F.when(names == "", F.array().cast("array<string>")).otherwise(F.split(names, ","))
 
 
 def with_violations(rows: DataFrame) -> DataFrame:
@@ -103,9 +121,17 @@ def with_violations(rows: DataFrame) -> DataFrame:
     return rows.withColumn("violations", violations_column())
 
 
+def _exploded(rows: DataFrame, slots: Column) -> DataFrame:
+    """Report rows from an array of nullable violation structs (null slots dropped)."""
+    return (
+        rows.select("batch_id", "row_index", "deal_id", F.explode(slots).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .select("batch_id", "row_index", "deal_id", "_v.field", "_v.rule", "_v.value")
+    )
+
+
 def _report_of(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    hits = F.array_compact(F.array(*[F.when(r.fails(), _violation(r)) for r in rules]))
-    return rows.select("batch_id", "row_index", "deal_id", F.inline(hits)).select(*REPORT_COLUMNS)
+    return _exploded(rows, F.array(*[F.when(r.fails(), _violation(r)) for r in rules]))
 
 
 def coerce_types(rows: DataFrame) -> DataFrame:
@@ -140,14 +166,12 @@ def check_non_negative(rows: DataFrame) -> DataFrame:
 
 def validation_report(rows: DataFrame) -> DataFrame:
     """Every violation of every raw row, one per failing field."""
-    return rows.select("batch_id", "row_index", "deal_id", F.inline(violations_column())).select(
-        *REPORT_COLUMNS
-    )
+    return _exploded(rows, violations_column())
 
 
 def flag_failed(rows: DataFrame) -> DataFrame:
     """Adds boolean ``failed``: the row has at least one violation."""
-    return rows.withColumn("failed", F.size(violations_column()) > 0)
+    return rows.withColumn("failed", failed_column())
 
 
 class ValidationError(ValueError):
@@ -181,9 +205,8 @@ def require_valid(rows: DataFrame) -> None:
 def quarantine_invalid_rows(rows: DataFrame) -> DataFrame:
     """Failing raw rows with the names of their failing fields, in stored field order."""
     return (
-        rows.withColumn("violations", violations_column())
-        .where(F.size("violations") > 0)
-        .select(*RAW_ROW_COLUMNS, F.transform("violations", lambda v: v["field"]).alias("failed_fields"))
+        rows.where(failed_column())
+        .select(*RAW_ROW_COLUMNS, failed_fields_column().alias("failed_fields"))
     )
 
 
@@ -210,7 +233,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def passing_rows(rows: DataFrame) -> DataFrame:
     """Raw rows without any violation."""
-    return rows.where(F.size(violations_column()) == 0)
+    return rows.where(~failed_column())
 
 
 def conform(rows: DataFrame) -> DataFrame:

@@ -54,11 +54,11 @@ def test_preset_semantics(spark):
     assert got == sorted(expected)
 
 
-def test_joined_strategy_equals_inline(spark):
+def test_joined_strategy_equals_broadcast(spark):
     d, p = _deals(spark), presets(spark, *PRESETS)
     for conditions in (selection.ALL_CONDITIONS, (selection.YEAR,), (selection.FACETS,), (selection.PARTIES,)):
         inline = selection.select_deals(d, p, conditions)
-        joined = selection.select_deals(d, p, conditions, inline_limit=0)
+        joined = selection.select_deals(d, p, conditions, broadcast_limit=0)
         assert _selected(inline) == _selected(joined)
 
 
