@@ -171,20 +171,30 @@ def conformed_with_arrival(rows: DataFrame) -> DataFrame:
 def deal_versions(rows: DataFrame) -> DataFrame:
     """Per deal_id, its passing feed rows numbered in arrival order, marking those that changed the deal.
 
-    The numbering window is partitioned by deal_id: a group is the versions of one
-    deal, a handful of rows.
+    Versions are numbered over a range-partitioned sort (a deal delivered very
+    often is spread over many tasks), and each version meets its predecessor
+    through an equi-join on (deal_id, version - 1).
     """
-    versions = conformed_with_arrival(rows)
-    order = Window.partitionBy("deal_id").orderBy("received_at", "batch_id", "row_index")
+    from dealscope.operators.ordering import number_within_groups
+
     facts = F.struct(*[F.col(c) for c in STORED_FACTS])
-    previous = F.lag(facts).over(order)
-    return versions.select(
+    versions = conformed_with_arrival(rows).select("deal_id", "batch_id", "row_index", "received_at", facts.alias("_facts"))
+    numbered = number_within_groups(versions, ["deal_id"], ["received_at", "batch_id", "row_index"], name="version")
+    previous = numbered.select(
+        F.col("deal_id").alias("_p_id"), (F.col("version") + 1).alias("_p_version"), F.col("_facts").alias("_prev")
+    )
+    joined = numbered.join(
+        previous,
+        (F.col("deal_id").eqNullSafe(F.col("_p_id"))) & (F.col("version") == F.col("_p_version")),
+        "left",
+    )
+    return joined.select(
         "deal_id",
-        F.row_number().over(order).cast("int").alias("version"),
+        F.col("version").cast("int").alias("version"),
         "batch_id",
         "row_index",
         "received_at",
-        (previous.isNull() | ~previous.eqNullSafe(facts)).alias("changed"),
+        (F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_facts"))).alias("changed"),
     )
 
 

@@ -70,7 +70,7 @@ def top_k_within_groups(
     k: int,
     spread_col: str,
     name: str = "rank",
-    buckets: int = 64,
+    buckets: int = 256,
 ) -> DataFrame:
     """Rows ranked 1..k per group (ties broken by the total ``order_cols``).
 

@@ -110,6 +110,7 @@ def largest_deals_by_year(deals: DataFrame, k: int = 5) -> DataFrame:
         [F.col("deal_value_usd_m").desc(), F.col("announced_date").desc(), F.col("deal_id").asc()],
         k,
         spread_col="deal_id",
+        buckets=1024,
     )
     return ranked.select(
         "announced_year",
