@@ -17,22 +17,25 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Delivered CSV files with a header; every column read as text.
+    """Delivered CSV files with a header; the 15 deal columns as text, bound by header name.
 
+    No type is inferred: without a schema every CSV column is read as text and named
+    by the header, so the column order of a file does not matter, extra columns are
+    ignored and a missing deal column comes back as nulls (failing the required rule).
     Quoted commas, doubled quotes and quoted line breaks are honoured. Multi-line
     files cannot be split, so pass ``multi_line=False`` for large single-line files.
-    Rows without batch columns get the file name hash as batch and their position
-    is not known, so CSV input is meant for the deal columns only.
     """
-    text_schema = ", ".join(f"`{c}` STRING" for c in DEAL_FIELDS)
-    return (
+    raw = (
         spark.read.option("header", True)
+        .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
-        .option("enforceSchema", False)
-        .schema(text_schema)
         .csv(path)
     )
+    present = set(raw.columns)
+    return raw.select(
+        *[(F.col(f"`{c}`") if c in present else F.lit(None)).cast("string").alias(c) for c in DEAL_FIELDS]
+    )
 
 
 def null_tokens(feed: DataFrame) -> DataFrame:
