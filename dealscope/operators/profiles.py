@@ -274,3 +274,37 @@ def capability_yoy_growth(deals: DataFrame) -> DataFrame:
         F.when(prev_count > 0, F.lit(100.0) * (F.col("deal_count") - prev_count) / prev_count).alias("growth_pct"),
     )
 
+
+
+def region_value_trend(deals: DataFrame) -> DataFrame:
+    """Per (region, year): deals, disclosed deals and value, the previous calendar year's value and the change.
+
+    Every (region, year) with a deal appears, with a disclosed value of 0 when none is
+    disclosed. The previous year is an equi-join on (region, year - 1), so a gap year
+    counts as zero and the change against it stays null. Sums are exact decimals.
+    """
+    disclosed = F.col("deal_value_disclosed")
+    per_year = deals.groupBy("region", "announced_year").agg(
+        F.count(F.lit(1)).alias("deal_count"),
+        F.count_if(disclosed).alias("disclosed_count"),
+        F.coalesce(F.sum(F.when(disclosed, F.col("deal_value_usd_m").cast(MONEY))), F.lit(0).cast(MONEY)).alias("_value"),
+    )
+    prev = per_year.select(
+        "region",
+        (F.col("announced_year") + 1).alias("announced_year"),
+        F.col("_value").alias("_prev"),
+    )
+    joined = per_year.join(prev, ["region", "announced_year"], "left")
+    prev_value = F.coalesce(F.col("_prev"), F.lit(0).cast(MONEY))
+    return joined.select(
+        "region",
+        F.col("announced_year").cast("int"),
+        "deal_count",
+        "disclosed_count",
+        F.col("_value").cast("double").alias("disclosed_value_usd_m"),
+        prev_value.cast("double").alias("prev_value_usd_m"),
+        (F.col("_value") - prev_value).cast("double").alias("change_usd_m"),
+        F.when(prev_value > 0, F.lit(100.0) * (F.col("_value") - prev_value).cast("double") / prev_value.cast("double")).alias(
+            "change_pct"
+        ),
+    )

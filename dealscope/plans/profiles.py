@@ -245,6 +245,27 @@ SELECT c.capability_area, c.announced_year, c.deal_count, coalesce(p.deal_count,
 FROM c LEFT JOIN c p ON p.capability_area = c.capability_area AND p.announced_year = c.announced_year - 1"""
 
 
+def region_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (region, year): disclosed deal value against the previous calendar year."""
+    deals = deals_of(spark, tables_dir, "region", "announced_year", "deal_value_disclosed", "deal_value_usd_m")
+    return profiles.region_value_trend(deals)
+
+
+REGION_VALUE_TREND_SQL = """
+WITH v AS (
+  SELECT region, announced_year, count(*) AS deal_count,
+         count(*) FILTER (WHERE deal_value_disclosed) AS disclosed_count,
+         coalesce(sum(CASE WHEN deal_value_disclosed THEN CAST(deal_value_usd_m AS DECIMAL(28,6)) END), 0) AS val
+  FROM deal_book GROUP BY ALL)
+SELECT v.region, v.announced_year, v.deal_count, v.disclosed_count,
+       CAST(v.val AS DOUBLE) AS disclosed_value_usd_m,
+       CAST(coalesce(p.val, 0) AS DOUBLE) AS prev_value_usd_m,
+       CAST(v.val - coalesce(p.val, 0) AS DOUBLE) AS change_usd_m,
+       CASE WHEN coalesce(p.val, 0) > 0
+            THEN CAST(100 AS DOUBLE) * CAST(v.val - p.val AS DOUBLE) / CAST(p.val AS DOUBLE) END AS change_pct
+FROM v LEFT JOIN v p ON p.region = v.region AND p.announced_year = v.announced_year - 1"""
+
+
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area: approximate median and 90th percentile of disclosed values."""
     deals = deals_of(spark, tables_dir, "capability_area", "deal_value_disclosed", "deal_value_usd_m")
