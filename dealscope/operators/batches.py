@@ -243,3 +243,53 @@ def review_queue(clean: DataFrame, book: DataFrame) -> DataFrame:
         .otherwise(F.lit("changed"))
         .alias("change_kind"),
     )
+
+
+# Upper bounds in days of the backlog age buckets, with their labels; older rows go to the last label.
+BACKLOG_AGE_BUCKETS = [(1, "under 1 day"), (7, "1 to 7 days"), (30, "7 to 30 days")]
+BACKLOG_OLDEST_BUCKET = "30 days or more"
+
+
+def feed_backlog_by_age(rows: DataFrame, book: DataFrame) -> DataFrame:
+    """Deals whose latest passing delivery is not what the stored table holds, by age bucket.
+
+    The latest version of each deal is the arg-max of (batch arrival, batch_id,
+    row_index) in one aggregate keyed on deal_id, combined map-side so a deal
+    delivered very often costs no more than others. It is 'new' when the id is not
+    stored and 'changed' when any stored column differs. Age is measured from the
+    batch's arrival to the newest receipt in the feed, so reruns on the same feed
+    agree. Per (age_bucket, change_kind): deals waiting, the oldest arrival and the
+    largest age in days.
+    """
+    versions = conformed_with_arrival(rows).select(
+        "deal_id",
+        F.struct(
+            F.col("received_at").alias("at"),
+            F.col("batch_id").alias("b"),
+            F.col("row_index").alias("r"),
+            F.struct(*[F.col(c) for c in STORED_FACTS]).alias("facts"),
+        ).alias("_v"),
+    )
+    latest = versions.groupBy("deal_id").agg(F.max("_v").alias("_v"))
+    stored = book.select(F.col("deal_id").alias("_b_id"), F.struct(*[F.col(c) for c in STORED_FACTS]).alias("_stored"))
+    pending = latest.join(stored, F.col("deal_id") == F.col("_b_id"), "left").where(
+        F.col("_b_id").isNull() | ~F.col("_stored").eqNullSafe(F.col("_v.facts"))
+    )
+    as_of = rows.agg(F.max("received_at")).scalar()
+    age = (F.unix_micros(as_of) - F.unix_micros(F.col("_v.at"))) / F.lit(86_400_000_000.0)
+    bucket = F.lit(BACKLOG_OLDEST_BUCKET)
+    for limit, label in reversed(BACKLOG_AGE_BUCKETS):
+        bucket = F.when(F.col("_age") < limit, F.lit(label)).otherwise(bucket)
+    return (
+        pending.select(
+            F.when(F.col("_b_id").isNull(), F.lit("new")).otherwise(F.lit("changed")).alias("change_kind"),
+            F.col("_v.at").alias("_at"),
+            age.alias("_age"),
+        )
+        .groupBy(bucket.alias("age_bucket"), "change_kind")
+        .agg(
+            F.count(F.lit(1)).alias("deals"),
+            F.min("_at").alias("oldest_received_at"),
+            F.max("_age").alias("max_age_days"),
+        )
+    )

@@ -363,6 +363,35 @@ SELECT c.batch_id, c.row_index, c.deal_id,
 FROM clean c LEFT JOIN deal_book b USING (deal_id)"""
 
 
+def feed_backlog_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals whose latest passing delivery is not yet in the stored table, by age bucket."""
+    return batches.feed_backlog_by_age(raw_rows(spark, tables_dir), deals_of(spark, tables_dir))
+
+
+def _age_bucket_sql(age: str) -> str:
+    whens = " ".join(f"WHEN {age} < {limit} THEN '{label}'" for limit, label in batches.BACKLOG_AGE_BUCKETS)
+    return f"CASE {whens} ELSE '{batches.BACKLOG_OLDEST_BUCKET}' END"
+
+
+FEED_BACKLOG_BY_AGE_SQL = f"""
+WITH {CLEAN_SQL}, arr AS (SELECT batch_id, min(received_at) AS arrived FROM raw GROUP BY batch_id),
+lv AS (
+  SELECT c.*, a.arrived,
+         row_number() OVER (PARTITION BY c.deal_id ORDER BY a.arrived DESC, c.batch_id DESC, c.row_index DESC) AS rn
+  FROM clean c JOIN arr a USING (batch_id)
+),
+pend AS (
+  SELECT CASE WHEN b.deal_id IS NULL THEN 'new' ELSE 'changed' END AS change_kind, l.arrived,
+         (epoch_us((SELECT max(received_at) FROM raw)) - epoch_us(l.arrived)) / 86400000000.0 AS age_days
+  FROM lv l LEFT JOIN deal_book b ON b.deal_id = l.deal_id
+  WHERE l.rn = 1 AND (b.deal_id IS NULL OR struct_pack({", ".join(f"l.{x}" for x in STORED_COLUMNS if x != "deal_id")})
+       IS DISTINCT FROM struct_pack({", ".join(f"b.{x}" for x in STORED_COLUMNS if x != "deal_id")}))
+)
+SELECT {_age_bucket_sql("age_days")} AS age_bucket, change_kind, count(*) AS deals,
+       min(arrived) AS oldest_received_at, max(age_days) AS max_age_days
+FROM pend GROUP BY ALL"""
+
+
 # Final counts of the streaming posture tally: passing distinct rows per (area, posture).
 STREAM_POSTURE_COUNTS_SQL = f"WITH {CLEAN_SQL} SELECT capability_area, build_buy_partner, count(*) AS count FROM clean GROUP BY ALL"
 
