@@ -166,12 +166,14 @@ def test_every_feed_row_is_tagged(spark):
         assert 0.0 <= r["confidence"] <= 1.0
 
 
-def test_jobs_cover_the_whole_tables(spark, data_root):
-    tables = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_jobs_cover_the_whole_tables(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
     book = spark.read.parquet(os.path.join(tables, "deal_book.parquet"))
     scores = strategy.deal_scoring(spark, tables)
     assert scores.count() == book.count()
-    assert scores.select("deal_id").distinct().count() == book.count()
+    assert scores.select("deal_id").distinct().count() == book.select("deal_id").distinct().count()
+    assert scores.where(F.col("score").isNull()).count() == 0
     bounds = scores.agg(F.min("score"), F.max("score")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 100.0
 
