@@ -1,4 +1,4 @@
-"""Backlog of deliveries not yet in the stored table, by age."""
+"""Backlog of deliveries not yet in the stored table, by age, and the regional value trend."""
 
 from __future__ import annotations
 
@@ -41,3 +41,30 @@ def test_latest_version_decides_and_ages_are_bucketed(spark):
     }
     assert got[("30 days or more", "new")]["max_age_days"] == 40.0
     assert got[("1 to 7 days", "new")]["oldest_received_at"] == NOW - dt.timedelta(days=3)
+
+
+def test_region_trend_counts_gap_years_as_zero(spark):
+    from dealscope.operators import profiles
+
+    book = deals(
+        spark,
+        {"region": "Europe", "announced_date": dt.date(2020, 1, 5), "deal_value_disclosed": True, "deal_value_usd_m": 0.1},
+        {"region": "Europe", "announced_date": dt.date(2020, 6, 5), "deal_value_disclosed": True, "deal_value_usd_m": 0.2},
+        {"region": "Europe", "announced_date": dt.date(2021, 2, 1), "deal_value_disclosed": False, "deal_value_usd_m": 0.0},
+        {"region": "Europe", "announced_date": dt.date(2023, 3, 1), "deal_value_disclosed": True, "deal_value_usd_m": 50.0},
+        {"region": "Asia-Pacific", "announced_date": dt.date(2021, 3, 1), "deal_value_disclosed": True, "deal_value_usd_m": 10.0},
+        {"region": "Asia-Pacific", "announced_date": dt.date(2022, 3, 1), "deal_value_disclosed": True, "deal_value_usd_m": 15.0},
+    )
+    got = {(r["region"], r["announced_year"]): r for r in profiles.region_value_trend(book).collect()}
+    assert sorted(got) == [("Asia-Pacific", 2021), ("Asia-Pacific", 2022), ("Europe", 2020), ("Europe", 2021), ("Europe", 2023)]
+    # Exact decimal sum: 0.1 + 0.2 is 0.3, not 0.30000000000000004.
+    assert got[("Europe", 2020)]["disclosed_value_usd_m"] == 0.3
+    assert got[("Europe", 2020)]["change_pct"] is None
+    # A year with deals but nothing disclosed has value 0 and a -100% change.
+    assert (got[("Europe", 2021)]["deal_count"], got[("Europe", 2021)]["disclosed_count"]) == (1, 0)
+    assert got[("Europe", 2021)]["disclosed_value_usd_m"] == 0.0
+    assert got[("Europe", 2021)]["change_pct"] == -100.0
+    # 2022 has no Europe deal: 2023 compares against zero.
+    assert got[("Europe", 2023)]["prev_value_usd_m"] == 0.0
+    assert got[("Europe", 2023)]["change_pct"] is None
+    assert got[("Asia-Pacific", 2022)]["change_pct"] == 50.0
