@@ -1,11 +1,14 @@
-"""Clusters of companies connected through deals (connected components).
+"""Connected components of a graph held as a table of links, and clusters of companies.
 
-Label propagation with pointer jumping: every company starts labelled with its own
-name; each round a company takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Every round is a join plus a hash
-aggregate on the company key; the loop stops when no label changes. Each round's
-labels are checkpointed to the session's checkpoint folder so lineage stays short
-and a lost executor recomputes at most one round.
+Randomised contraction: in each round every node looks at the nodes within two links,
+takes the one that a hash of this round ranks lowest, and is merged into it; links are
+then redrawn between the merged nodes. A round keeps a fraction of the nodes whatever the
+shape of the graph (a star or a clique collapses at once, a chain shrinks to less than
+half), so the number of rounds grows with the logarithm of the longest chain and does not
+depend on the order of names. The rounds end when no link is left; there is no limit.
+
+Each round only joins and aggregates on node keys, with partial aggregation before the
+exchange, and its small result is checkpointed to the session's shared folder.
 """
 
 from __future__ import annotations
@@ -14,53 +17,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.operators.profiles import company_list
-
-MAX_ROUNDS = 100
+from dealscope.session import checkpoint_root
 
 
 def deal_edges(deals: DataFrame) -> DataFrame:
-    """Distinct undirected links (src, dst) between the two parties of every deal, both directions."""
+    """Distinct links (src, dst) between the two parties of every deal."""
     a, t = F.col("acquirer"), F.col("target_or_partner")
-    pairs = deals.where(a.isNotNull() & t.isNotNull() & (a != t)).select(a.alias("src"), t.alias("dst"))
-    return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return deals.where(a.isNotNull() & t.isNotNull() & (a != t)).select(a.alias("src"), t.alias("dst")).distinct()
+
 
+def _lowest(near: DataFrame, salt: int) -> DataFrame:
+    """(node, to): of the nodes offered to each node, the one this round's hash ranks lowest."""
+    rank = F.struct(F.xxhash64(F.lit(salt), "to").alias("h"), F.col("to").alias("to"))
+    return near.groupBy("node").agg(F.min(rank).alias("low")).select("node", F.col("low.to").alias("to"))
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label): label is the smallest node of its component.
 
-    Every node also links to itself, so one join of links and labels offers each
-    node its own label together with its neighbours'.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node with a link to another; component is its smallest node.
+
+    ``edges`` has columns src and dst; direction, repeats, loops and null ends do not matter.
     """
-    links = edges.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        spread = (
-            links.join(labels, links["src"] == labels["node"])
-            .groupBy(links["dst"].alias("node"))
-            .agg(F.min(labels["label"]).alias("label"))
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    merges: list[DataFrame] = []
+    while not links.isEmpty():
+        salt = len(merges)
+        ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        both = links.select(F.inline(ends))
+        first = _lowest(
+            both.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("to")), salt
+        )
+        offered = both.join(first, F.col("dst") == F.col("node")).select(F.col("src").alias("node"), "to")
+        merge = _lowest(offered.unionByName(first), salt).checkpoint()
+        merges.append(merge)
+        left = merge.select(F.col("node").alias("src"), F.col("to").alias("a"))
+        right = merge.select(F.col("node").alias("dst"), F.col("to").alias("b"))
+        links = (
+            links.join(left, "src")
+            .join(right, "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
+            .checkpoint()
         )
-        target = spread.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        hop = spread.join(target, spread["label"] == target["_via"]).select(
-            "node", F.least(F.col("label"), F.col("_via_label")).alias("label")
-        ).checkpoint()
-        old = labels.select(F.col("node").alias("_node"), F.col("label").alias("_old"))
-        changed = (
-            hop.join(old, hop["node"] == old["_node"])
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+    if not merges:
+        return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    # Later rounds hold fewer nodes, so following the merges from the last to the first stays linear.
+    found = merges[-1]
+    for merge in reversed(merges[:-1]):
+        later = found.select(F.col("node").alias("via"), F.col("to").alias("end"))
+        found = merge.join(later, F.col("to") == F.col("via"), "left").select(
+            "node", F.coalesce("end", "to").alias("to")
         )
-        labels = hop
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    found = found.checkpoint()
+    names = found.groupBy("to").agg(F.min("node").alias("component"))
+    return found.join(names, "to").select("node", "component")
 
 
 def party_components(deals: DataFrame) -> DataFrame:
     """Per company: cluster_id (smallest company name of its cluster) and cluster_size."""
-    nodes = company_list(deals).select(F.col("company").alias("node"))
-    labels = connected_labels(nodes, deal_edges(deals))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("company"), F.col("label").alias("cluster_id"), "cluster_size"
+    linked = connected_components(deal_edges(deals))
+    labels = company_list(deals).join(linked, F.col("company") == F.col("node"), "left").select(
+        "company", F.coalesce("component", "company").alias("cluster_id")
     )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("company", "cluster_id", "cluster_size")
