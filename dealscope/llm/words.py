@@ -2,7 +2,7 @@
 
 A document's bytes are split at separator bytes. Each word gets a 64-bit hash, computed from
 running sums over the bytes, so that hashing costs a few vector operations per megabyte.
-A-Z hash like a-z. Null texts have no words. Text is UTF-8; separators are ASCII.
+Null texts have no words. Text is UTF-8; separators are ASCII.
 """
 
 from __future__ import annotations
@@ -31,13 +31,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
-    folded = np.arange(256, dtype=np.uint64)
-    folded[65:91] += np.uint64(32)
-    return mix((folded + np.uint64(1)) * np.uint64(_BASE)) | np.uint64(1)
+def _byte_values(fold: bool) -> np.ndarray:
+    values = np.arange(256, dtype=np.uint64)
+    if fold:
+        values[65:91] += np.uint64(32)
+    return mix((values + np.uint64(1)) * np.uint64(_BASE)) | np.uint64(1)
 
 
-_VALUES = _byte_values()
+_VALUES = {fold: _byte_values(fold) for fold in (True, False)}
 _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
 
 
@@ -85,8 +86,11 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = BETWEEN_SPACES) -> Words:
-    """The words of all documents; ``in_word`` says for each byte value whether it belongs to words."""
+def split_words(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = BETWEEN_SPACES, fold: bool = True) -> Words:
+    """The words of all documents; ``in_word`` says for each byte value whether it belongs to words.
+
+    With ``fold``, A-Z hash like a-z.
+    """
     inside = in_word[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
@@ -101,7 +105,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = BETW
         hi = max(lo + 1, int(np.searchsorted(end, at + _BLOCK, "right")))
         n = int(end[hi - 1] - at)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_VALUES[data[at : at + n]] * _power(_BASE, n), out=sums[1:])
+        np.cumsum(_VALUES[fold][data[at : at + n]] * _power(_BASE, n), out=sums[1:])
         a, b = start[lo:hi] - at, end[lo:hi] - at
         hashes[lo:hi] = mix((sums[b] - sums[a]) * _power(_BASE_INVERSE, n)[a])
         lo = hi
