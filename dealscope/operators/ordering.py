@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.session import written
+
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition << 33 | row within partition
 
 
@@ -89,3 +91,24 @@ def top_k_within_groups(
         .where(F.col(name) <= k)
         .drop("_bucket", "_r")
     )
+
+
+def running_total(df: DataFrame, group_cols: list[str], order_cols: list, value: str, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` within the group, up to and with this row, in the given total order.
+
+    Rows are range-partitioned on (group, order) and summed inside each range; a table with one
+    row per range and group says what came before. So a group may hold most rows, or all of them.
+    """
+    keys = [F.col(g) for g in group_cols] + [_as_column(o) for o in order_cols]
+    ranges = written(df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()), "ranges")
+    inside = Window.partitionBy("_range", *group_cols).orderBy(*[_as_column(o) for o in order_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        ranges.groupBy("_range", *group_cols)
+        .agg(F.sum(value).alias("_sum"))
+        .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+        .select(F.col("_range").alias("_r"), *[F.col(g).alias(f"_g_{g}") for g in group_cols], "_before")
+    )
+    same = [F.col("_range") == F.col("_r")] + [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group_cols]
+    summed = ranges.withColumn("_own", F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    return summed.join(before, same).select(*df.columns, (F.col("_own") + F.col("_before")).alias(name))

@@ -38,5 +38,5 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     Later reads take only the columns they need and survive the loss of any executor.
     """
     folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
