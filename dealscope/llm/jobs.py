@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import decontamination, line_dedup, near_duplicates, quality_classifier, quality_rules
+from dealscope.llm import decontamination, line_dedup, near_duplicates, packing, quality_classifier, quality_rules
 from dealscope.sources.tables import table_path
 
 
@@ -43,3 +43,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its group of near duplicates and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of documents that fill training sequences, with a checksum of their token ids."""
+    return packing.packing_report(table(spark, tables_dir, "documents"), packing.default_tokenizer())
