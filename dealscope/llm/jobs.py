@@ -5,9 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import decontamination, line_dedup, near_duplicates, packing, quality_classifier, quality_rules
+from dealscope.llm import (
+    decontamination,
+    licences,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    url_filters,
+)
 from dealscope.sources.tables import table_path
 
+#: Hosts (with all subdomains) and beginnings of paths whose pages are allowed or blocked.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -48,3 +67,20 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of documents that fill training sequences, with a checksum of their token ids."""
     return packing.packing_report(table(spark, tables_dir, "documents"), packing.default_tokenizer())
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many bytes stand in passages that occur elsewhere, and a digest of the rest."""
+    return repeated_passages.passage_report(table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the licence families its notices name."""
+    return licences.licence_scan(table(spark, tables_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed or blocked, by a rule or by pages it redirects to."""
+    pages = table(spark, tables_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return url_filters.url_verdicts(pages, rules, url_filters.page_links(pages))

@@ -207,6 +207,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     return _name_groups(sketched, connected_components(links))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group, with all columns; rows that repeat doc_id and text are returned once."""
+    kept = near_duplicate_groups(documents).where("kept").groupBy(F.col("doc_id").alias("_kept_id")).count().checkpoint()
+    chosen = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    return chosen if kept.where("count > 1").isEmpty() else chosen.dropDuplicates(["doc_id", "text"])
+
+
 def _class_texts(texts: DataFrame, with_words: DataFrame, members: DataFrame) -> DataFrame:
     """(content, text) of one document of each class that shares a bucket, written once."""
     wanted = members.select(F.col("node").alias("content")).distinct()

@@ -7,7 +7,7 @@ Null texts have no words. Text is UTF-8; separators are ASCII.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -124,3 +124,11 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     document = words.document()
     at = np.flatnonzero(document[:n] == document[size - 1 :])
     return mix(total[at]), at
+
+
+def prefix_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the hashes of many byte ranges of ``data``; equal ranges have equal hashes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[False][data] * _power(_BASE, len(data)), out=sums[1:])
+    inverse = _power(_BASE_INVERSE, len(data))
+    return lambda start, stop: mix((sums[stop] - sums[start]) * inverse[start])
