@@ -75,7 +75,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("end", "to").alias("to")
         )
     found = found.checkpoint()
-    names = found.groupBy("to").agg(F.min("node").alias("component"))
+    # Checkpointed, so that the join has its own exchange of both sides and can split a giant component.
+    names = found.groupBy("to").agg(F.min("node").alias("component")).checkpoint()
     return found.join(names, "to").select("node", "component")
 
 
