@@ -13,8 +13,8 @@ that such links connect.
    bucket's size, also for a group of copies that holds a third of all rows. Pairs are verified
    on their whole texts.
 4. Members of a bucket that are still in different groups are compared by signature, block
-   against block, and only pairs that may reach the threshold are verified. So a link between
-   two edited copies that are each too far from the hub is found too.
+   against block, and pairs that may reach the threshold are verified in the same place. So a link
+   between two edited copies that are each too far from the hub is found too.
 5. Components of the verified links give the groups.
 
 Classes are named by a 64-bit hash of their words.
@@ -41,7 +41,8 @@ BANDS = 32
 ROWS = 4
 #: Signatures that agree in fewer positions belong to sets below the threshold, but for one pair in 100,000.
 LEAST_AGREEMENT = round(0.63 * SIGNATURE)
-BLOCK = 2048
+#: Most members of a bucket in one block.
+BLOCK = 1024
 
 _SKETCH = "doc_id long, content long, n_shingles long, buckets array<long>, sketch binary"
 
@@ -115,40 +116,77 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("src", "dst", "text", "hub_text").mapInArrow(_similar, "src long, dst long")
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one bucket block that are in different groups and agree in enough signature values.
+_BLOCK_ROWS = (
+    "bucket long, left int, right int, slot int, node long, group long, sketch binary, buckets array<long>"
+)
 
-    Rows arrive sorted by (bucket, left, right), so a block pair is complete when the next begins.
-    """
 
-    def compare(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        _, left, right, slot, node, group, sketch = zip(*rows)
-        node, group, slot = np.array(node), np.array(group), np.array(slot)
-        sketch = np.frombuffer(b"".join(sketch), np.uint8).reshape(len(rows), SIGNATURE)
-        rest = np.flatnonzero(slot == right[0])
-        found = [np.zeros((2, 0), np.int64)]
-        for i in np.flatnonzero(slot == left[0]):
-            other = rest[(group[rest] != group[i]) & ((left[0] != right[0]) | (node[rest] > node[i]))]
-            close = other[(sketch[other] == sketch[i]).sum(axis=1) >= LEAST_AGREEMENT]
-            found.append(np.stack([node[close], np.full(len(close), node[i])]))
-        return np.concatenate(found, axis=1)
-
-    block: list[tuple] = []
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each pair of bucket blocks. They arrive sorted, so a block is complete when the next begins."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if block and row[:3] != block[0][:3]:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in compare(block)], ["src", "dst"])
-                block = []
-            block.append(row)
-    if block:
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in compare(block)], ["src", "dst"])
-
-
-def _pairs_beyond_hubs(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Candidate pairs (src, dst) of bucket members that the hub links left in different groups.
+        keys = np.stack([batch.column(c).to_numpy() for c in ("bucket", "left", "right")])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for lo, hi in zip([0, *cuts], [*cuts, batch.num_rows]):
+            part = batch.slice(lo, hi - lo)
+            if held and any(part.column(c)[0] != held[0].column(c)[0] for c in ("bucket", "left", "right")):
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(part)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _close_pairs(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, other rows) in different groups whose signatures agree enough, for pairs that meet here first."""
+    left, right, bucket = (block.column(c)[0].as_py() for c in ("left", "right", "bucket"))
+    node, group, slot = (block.column(c).to_numpy() for c in ("node", "group", "slot"))
+    sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+    buckets = np.array(block.column("buckets").to_pylist())
+    earlier = buckets[:, : int(np.flatnonzero(buckets[0] == bucket)[0])]
+    rest = np.flatnonzero(slot == right)
+    for i in np.flatnonzero(slot == left):
+        other = rest[(group[rest] != group[i]) & ((left != right) | (node[rest] > node[i]))]
+        close = other[(sketch[other] == sketch[i]).sum(axis=1) >= LEAST_AGREEMENT]
+        yield i, close[~(earlier[close] == earlier[i]).any(axis=1)]
+
+
+def _with_close_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a block that are in a close pair."""
+    for block in _blocks(batches):
+        if block.num_rows < 2:
+            continue
+        chosen = np.zeros(block.num_rows, bool)
+        for i, close in _close_pairs(block):
+            chosen[close] = True
+            chosen[i] |= len(close) > 0
+        yield from block.filter(pa.array(chosen)).to_batches()
+
+
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links found by comparing the full sets of close pairs. Of each block only those that join two groups."""
+    for block in _blocks(batches):
+        sets, _ = shingle_sets(block.column("text").combine_chunks())
+        node, group = block.column("node").to_numpy(), block.column("group").to_numpy().copy()
+        links = []
+        for i, close in _close_pairs(block):
+            for j in close:
+                if group[i] == group[j]:
+                    continue
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= SIMILARITY_PERCENT * (len(sets[i]) + len(sets[j]) - common):
+                    links.append((node[i], node[j]))
+                    group[group == group[j]] = group[i]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["src", "dst"])
+
+
+def _links_beyond_hubs(members: DataFrame, groups: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (src, dst) between bucket members that the hub links left in different groups.
 
     A bucket of two is settled by its hub. A large bucket is cut into blocks by a hash of the
     class, and every two blocks meet in a task of their own, so no task holds a whole bucket.
+    Pairs are compared inside the tasks; rows are made for classes, never for pairs.
     """
     named = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     open_buckets = (
@@ -156,22 +194,28 @@ def _pairs_beyond_hubs(members: DataFrame, groups: DataFrame, sketches: DataFram
         .agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("a"), F.max("group").alias("b"))
         .where((F.col("size") > 2) & (F.col("a") != F.col("b")))
         .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        .checkpoint()
     )
     slots = (
         named.join(open_buckets, "bucket")
-        .join(sketches, "node")
+        .join(classes, "node")
         .withColumn("slot", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("left", F.least("slot", "other"))
+        .withColumn("right", F.greatest("slot", "other"))
     )
-    blocks = slots.select(
-        "bucket", F.least("slot", "other").alias("left"), F.greatest("slot", "other").alias("right"),
-        "slot", "node", "group", "sketch",
+    block = ["bucket", "left", "right"]
+    close = (
+        slots.select(*block, "slot", "node", "group", "sketch", "buckets")
+        .repartition(*block)
+        .sortWithinPartitions(*block)
+        .mapInArrow(_with_close_pair, _BLOCK_ROWS)
     )
     return (
-        blocks.repartition("bucket", "left", "right")
-        .sortWithinPartitions("bucket", "left", "right")
-        .mapInArrow(_close_pairs, "src long, dst long")
-        .distinct()
+        close.join(texts.withColumnRenamed("content", "node"), "node")
+        .repartition(*block)
+        .sortWithinPartitions(*block)
+        .mapInArrow(_joining_links, "src long, dst long")
     )
 
 
@@ -187,7 +231,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sketched = written(texts.mapInArrow(_sketch, _SKETCH), "sketches")
     with_words = sketched.where(F.col("content").isNotNull())
     classes = with_words.groupBy(F.col("content").alias("node")).agg(
-        F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+        F.first("buckets").alias("buckets")
     )
     banded = classes.select("node", F.explode("buckets").alias("bucket"))
     shared = (
@@ -200,10 +244,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     text_of = _class_texts(texts, with_words, members)
     spokes = members.where(F.col("node") != F.col("hub")).select(F.col("node").alias("src"), F.col("hub").alias("dst"))
     links = _verified(spokes.distinct(), text_of).checkpoint()
-    sketches = with_words.groupBy(F.col("content").alias("node")).agg(F.first("sketch").alias("sketch"))
-    beyond = _pairs_beyond_hubs(members, connected_components(links), sketches).checkpoint()
+    sketches = with_words.groupBy(F.col("content").alias("node")).agg(
+        F.first("sketch").alias("sketch"), F.first("buckets").alias("buckets")
+    )
+    beyond = _links_beyond_hubs(members, connected_components(links), sketches, text_of).checkpoint()
     if not beyond.isEmpty():
-        links = links.unionByName(_verified(beyond, text_of))
+        links = links.unionByName(beyond)
     return _name_groups(sketched, connected_components(links))
 
 
@@ -237,6 +283,7 @@ def _name_groups(sketched: DataFrame, groups: DataFrame) -> DataFrame:
         groups, F.col("content") == F.col("node"), "left"
     ).select("doc_id", "n_shingles", F.coalesce("component", "content").alias("root"))
     names = rooted.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    names = names.checkpoint()  # for an exchange of its own, so that the join can split a giant group
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     return (
         rooted.join(names, "root", "left")
