@@ -201,13 +201,18 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         .select("anchor")
     )
     shared = written(anchors.join(common, "anchor").distinct(), "shared-anchors")
-    windows = shared.groupBy("anchor", "window").agg(
-        F.sum("times").alias("n"), F.min(F.struct("text_hash", "first", "last")).alias("one")
+    windows = written(
+        shared.groupBy("anchor", "window").agg(
+            F.sum("times").alias("n"), F.min(F.struct("text_hash", "first", "last")).alias("one")
+        ),
+        "windows",
     )
     whole = shared.join(windows.where("n > 1").select("anchor", "window"), ["anchor", "window"])
     mixed = windows.groupBy("anchor").agg(F.count(F.lit(1)).alias("windows"), F.min("n").alias("least"))
+    # Checkpointed, so that the join has its own exchange of both sides and can split a common anchor.
+    mixed = mixed.where("windows > 1 and least = 1").checkpoint()
     chosen = (
-        windows.join(mixed.where("windows > 1 and least = 1"), "anchor")
+        windows.join(mixed, "anchor")
         .select("one.*", "anchor", "windows", (F.col("n") == 1).alias("alone"))
         .groupBy("text_hash")
         .agg(F.collect_list(F.struct("first", "last", "anchor", "windows", "alone")).alias("chosen"))
