@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.llm.columns import unused_name
 from dealscope.llm.words import mix, slices, split_words, text_bytes
 from dealscope.session import written
 
@@ -155,27 +156,28 @@ def _search(part: pa.RecordBatch, tables: list[Patterns]) -> tuple[np.ndarray, l
 def _scan(documents: DataFrame, parts: list[list[Patterns]], finish, schema) -> DataFrame:
     """Passes every document through all parts; the last one hands its findings to ``finish``."""
     context = documents.sparkSession.sparkContext
+    hits_so_far, items_so_far = unused_name(documents, "hits"), unused_name(documents, "items")
     found = documents
     for i, tables in enumerate(parts or [[]]):
-        shared, last = context.broadcast(tables), i >= len(parts) - 1
+        shared, first, last = context.broadcast(tables), i == 0, i >= len(parts) - 1
 
-        def search(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, first=first, last=last) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "text"):
                 sizes, hits, items = _search(part, shared.value)
-                if "_hits" in part.schema.names:
-                    for row, (bits, more) in enumerate(zip(part.column("_hits"), part.column("_items"))):
+                if not first:
+                    for row, (bits, more) in enumerate(zip(part.column(hits_so_far), part.column(items_so_far))):
                         hits[row] |= np.unpackbits(np.frombuffer(bits.as_py(), np.uint8))[: sizes[row]].astype(bool)
                         items[row].update(more.as_py())
-                    part = part.drop_columns(["_hits", "_items"])
+                    part = part.drop_columns([hits_so_far, items_so_far])
                 if last:
                     yield finish(part, sizes, np.array([int(h.sum()) for h in hits], np.int64), items)
                 else:
                     bits = pa.array([np.packbits(h).tobytes() for h in hits], pa.binary())
                     lists = pa.array([sorted(x) for x in items], pa.list_(pa.int64()))
-                    yield part.append_column("_hits", bits).append_column("_items", lists)
+                    yield part.append_column(hits_so_far, bits).append_column(items_so_far, lists)
 
         carried = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-        found = found.mapInArrow(search, schema if last else f"{carried}, _hits binary, _items array<bigint>")
+        found = found.mapInArrow(search, schema if last else f"{carried}, `{hits_so_far}` binary, `{items_so_far}` array<bigint>")
     return found
 
 

@@ -125,7 +125,10 @@ def train(documents: DataFrame) -> tuple[PipelineModel, list[str], float]:
     ordinary = _paragraphs(drawn).where(~F.col("paragraph").rlike(_LICENCE_WORDS)).select(
         F.lit(NO_LICENCE).alias("family"), "paragraph", F.lit(1.0).alias("weight"), (F.xxhash64(F.lit(1), "doc_id") % 2 == 0).alias("training")
     ).checkpoint()
-    training = _with_terms(examples.unionByName(ordinary.where("training").drop("training"))).withColumn("label", number)
+    # Without terms in common with any notice, a paragraph should not look like one.
+    blank = documents.sparkSession.createDataFrame([(NO_LICENCE, "", 3000.0)], "family string, paragraph string, weight double")
+    rows = examples.unionByName(ordinary.where("training").drop("training")).unionByName(blank)
+    training = _with_terms(rows).withColumn("label", number)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(family="multinomial", regParam=0.002, weightCol="weight", maxIter=60)
     model = PipelineModel([hashing, regression.fit(hashing.transform(training))])

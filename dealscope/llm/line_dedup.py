@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.llm.columns import unused_name
 from dealscope.llm.words import slices
 from dealscope.session import written
 
@@ -143,26 +144,26 @@ def kept_lines(text: str | None, keep: bytes | None) -> tuple[list[str], int]:
     return [line for i, line in enumerate(lines) if i not in gone], len(lines)
 
 
-def _with_bitmaps(documents: DataFrame, columns: list[str]) -> DataFrame:
-    maps = keep_bitmaps(documents.select("doc_id", "text")).select(
-        F.col("doc_id").alias("_map_id"), F.col("text_hash").alias("_map_hash"), F.col("keep").alias("_keep")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_map_id")) & (F.xxhash64("text") == F.col("_map_hash"))
-    return documents.select(columns).join(maps, same, "left").drop("_map_id", "_map_hash")
+def _with_bitmaps(documents: DataFrame, keep: str) -> DataFrame:
+    """Adds each document's bitmap, or null, as column ``keep``."""
+    map_id, map_hash = unused_name(documents, "map_id"), unused_name(documents, "map_hash")
+    maps = keep_bitmaps(documents.select("doc_id", "text")).toDF(map_id, map_hash, keep)
+    same = F.col("doc_id").eqNullSafe(F.col(map_id)) & (F.xxhash64("text") == F.col(map_hash))
+    return documents.join(maps, same, "left").drop(map_id, map_hash)
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The same rows and columns with repeated lines removed from text. Null texts become empty."""
-    shape = documents.schema
+    shape, keep = documents.schema, unused_name(documents, "keep")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            pairs = zip(part.column("text").to_pylist(), part.column("_keep").to_pylist())
+            pairs = zip(part.column("text").to_pylist(), part.column(keep).to_pylist())
             texts = pa.array(["\n".join(kept_lines(t, k)[0]) for t, k in pairs], pa.string())
             at = part.schema.get_field_index("text")
-            yield part.set_column(at, "text", texts).drop_columns(["_keep"])
+            yield part.set_column(at, "text", texts).drop_columns([keep])
 
-    return _with_bitmaps(documents, documents.columns).mapInArrow(cut, shape)
+    return _with_bitmaps(documents, keep).mapInArrow(cut, shape)
 
 
 def line_dedup_report(documents: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def line_dedup_report(documents: DataFrame) -> DataFrame:
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             lines, dropped, digests = [], [], []
-            for text, keep in zip(part.column("text").to_pylist(), part.column("_keep").to_pylist()):
+            for text, keep in zip(part.column("text").to_pylist(), part.column("keep").to_pylist()):
                 stay, n = kept_lines(text, keep)
                 lines.append(n)
                 dropped.append(n - len(stay))
@@ -181,6 +182,6 @@ def line_dedup_report(documents: DataFrame) -> DataFrame:
                 ["doc_id", "n_lines", "n_dropped", "kept_sha256"],
             )
 
-    return _with_bitmaps(documents, ["doc_id", "text"]).mapInArrow(
+    return _with_bitmaps(documents.select("doc_id", "text"), "keep").mapInArrow(
         report, "doc_id long, n_lines long, n_dropped long, kept_sha256 string"
     )

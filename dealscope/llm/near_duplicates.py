@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.llm.columns import unused_name
 from dealscope.llm.superminhash import signatures
 from dealscope.llm.words import Words, mix, slices, split_words, text_bytes, window_hashes
 from dealscope.operators.graph import connected_components
@@ -255,9 +256,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group, with all columns; rows that repeat doc_id and text are returned once."""
-    kept = near_duplicate_groups(documents).where("kept").groupBy(F.col("doc_id").alias("_kept_id")).count().checkpoint()
-    chosen = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-    return chosen if kept.where("count > 1").isEmpty() else chosen.dropDuplicates(["doc_id", "text"])
+    kept_id = unused_name(documents, "kept_id")
+    kept = near_duplicate_groups(documents).where("kept").groupBy("doc_id").count().toDF(kept_id, "n").checkpoint()
+    chosen = documents.join(kept.select(kept_id), F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
+    return chosen if kept.where("n > 1").isEmpty() else chosen.dropDuplicates(["doc_id", "text"])
 
 
 def _class_texts(texts: DataFrame, with_words: DataFrame, members: DataFrame) -> DataFrame:

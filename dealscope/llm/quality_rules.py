@@ -21,8 +21,9 @@ from dealscope.llm.words import slices, text_bytes
 
 GRAM = 4
 BUCKETS = 1 << 16
-#: Mean log-likelihood ratio per run of bytes below which a text is rejected.
-LEAST_RATIO = -0.1
+#: Mean log-likelihood ratio per run of bytes below which a text is rejected. Clean texts in a language that is
+#: rare among the trusted ones stay above -0.25; junk that is mostly made of ordinary words reaches -0.7.
+LEAST_RATIO = -0.45
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: Trusted ids sent to every task at most (about 100 MB); more are joined by a shuffle.
