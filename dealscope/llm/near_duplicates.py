@@ -265,7 +265,8 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 def _class_texts(texts: DataFrame, with_words: DataFrame, members: DataFrame) -> DataFrame:
     """(content, text) of one document of each class that shares a bucket, written once."""
     wanted = members.select(F.col("node").alias("content")).distinct()
-    chosen = with_words.join(wanted, "content").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    # Grouped before the join, so that a text with very many copies comes as one row of each task.
+    chosen = with_words.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(wanted, "content")
     ids = chosen.select(F.col("doc_id").alias("wanted_id")).distinct()
 
     def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
