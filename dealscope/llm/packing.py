@@ -120,7 +120,8 @@ def packed_pieces(
             names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*pieces), kinds)], names)
 
-    return tokens.join(places, "row").select("doc_id", "tokens", "width", "ids", "at").mapInArrow(
+    # The places grow with the documents, so they are never sent whole to every task.
+    return tokens.join(places.hint("merge"), "row").select("doc_id", "tokens", "width", "ids", "at").mapInArrow(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 
