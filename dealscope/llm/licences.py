@@ -121,7 +121,8 @@ def train(documents: DataFrame) -> tuple[PipelineModel, list[str], float]:
     examples = known.select("family", F.explode(parts).alias("part"), F.lit(30.0).alias("weight")).select(
         "family", F.array_join("part", " ").alias("paragraph"), "weight"
     )
-    drawn = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    ids = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    drawn = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
     ordinary = _paragraphs(drawn).where(~F.col("paragraph").rlike(_LICENCE_WORDS)).select(
         F.lit(NO_LICENCE).alias("family"), "paragraph", F.lit(1.0).alias("weight"), (F.xxhash64(F.lit(1), "doc_id") % 2 == 0).alias("training")
     ).checkpoint()
