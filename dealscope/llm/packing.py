@@ -32,7 +32,7 @@ from dealscope.session import written
 
 SEQUENCE = 4096
 END = 2
-_PART_BYTES = 16 << 20
+_PART_BYTES = 8 << 20
 
 
 def default_tokenizer() -> str:

@@ -9,8 +9,11 @@ import pyarrow as pa
 
 from dealscope.llm.words import split_words, text_bytes
 
-#: Words that a worker remembers at most, about 50 MB; the limit only costs time.
-_MOST_WORDS = 2_000_000
+#: Words that a worker remembers at most, about 30 MB; the limit only costs time.
+_MOST_WORDS = 1_000_000
+#: Words that are encoded as one text, and texts that are encoded at once.
+_WORDS_IN_TEXT = 500
+_TEXTS_AT_ONCE = 50
 
 
 class TextEncoder:
@@ -23,8 +26,16 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.by_word = self._ids("a b c") == self._ids("a") + self._ids("\nb") + self._ids("c ")
+        self.mark, self.mark_id = self._find_mark()
         self._forget()
 
+    def _find_mark(self) -> tuple[str, int]:
+        """A special token that can stand between words without changing their ids; an empty text if there is none."""
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            if self._ids(f"a{token.content}b") == [*self._ids("a"), number, *self._ids("b")]:
+                return token.content, number
+        return "", -1
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -40,11 +51,29 @@ class TextEncoder:
         flat = np.fromiter((i for x in lists for i in x), self.kind, int(counts.sum()))
         return flat, counts
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_all`` for single words, which are encoded many to a text, with marks between them."""
+        if not self.mark:
+            return self._encode_all(words)
+        groups = [words[i : i + _WORDS_IN_TEXT] for i in range(0, len(words), _WORDS_IN_TEXT)]
+        found = []
+        for i in range(0, len(groups), _TEXTS_AT_ONCE):
+            texts = [self.mark.join(group) for group in groups[i : i + _TEXTS_AT_ONCE]]
+            for group, done in zip(groups[i:], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(done.ids, np.int64)
+                marks = np.flatnonzero(ids == self.mark_id)
+                if len(marks) == len(group) - 1:
+                    counts = np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+                    found.append((np.delete(ids, marks).astype(self.kind), counts))
+                else:  # a word holds the mark itself
+                    found.append(self._encode_all(group))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
     def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> None:
         if len(self.known) + len(hashes) > _MOST_WORDS:
             self._forget()
         text = data.tobytes()
-        ids, counts = self._encode_all([text[a:b].decode() for a, b in zip(start.tolist(), end.tolist())])
+        ids, counts = self._encode_words([text[a:b].decode() for a, b in zip(start.tolist(), end.tolist())])
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(counts) - counts])
