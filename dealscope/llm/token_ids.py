@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from dealscope.llm.words import split_words, text_bytes
 
-#: Words that a worker remembers at most, about 30 MB; the limit only costs time.
-_MOST_WORDS = 1_000_000
+#: Words that a worker remembers at most, about 60 MB; the limit only costs time.
+_MOST_WORDS = 2_000_000
 #: Words that are encoded as one text, and texts that are encoded at once.
 _WORDS_IN_TEXT = 500
 _TEXTS_AT_ONCE = 50
@@ -42,7 +42,7 @@ class TextEncoder:
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.begin = np.zeros(0, np.int64)
-        self.count = np.zeros(0, np.int64)
+        self.count = np.zeros(0, np.int32)
         self.ids = np.zeros(0, self.kind)
 
     def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,15 +70,15 @@ class TextEncoder:
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
     def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> None:
+        """Remembers the ids of new words, given by ascending hash."""
         if len(self.known) + len(hashes) > _MOST_WORDS:
             self._forget()
         text = data.tobytes()
         ids, counts = self._encode_words([text[a:b].decode() for a, b in zip(start.tolist(), end.tolist())])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(counts) - counts])
-        self.known, self.begin = known[order], begin[order]
-        self.count = np.concatenate([self.count, counts])[order]
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.begin = np.insert(self.begin, place, len(self.ids) + np.cumsum(counts) - counts)
+        self.count = np.insert(self.count, place, counts)
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,13 +88,15 @@ class TextEncoder:
         data, bounds = text_bytes(column)
         words = split_words(data, bounds, fold=False)
         distinct, first, place = np.unique(words.hash, return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self.known)
+        at = np.searchsorted(self.known, distinct)
+        new = at == len(self.known)
+        new[~new] = self.known[at[~new]] != distinct[~new]
         if new.any():
             if len(self.known) + new.sum() > _MOST_WORDS:
                 new[:] = True
             self._learn(data, words.start[first[new]], words.end[first[new]], distinct[new])
         at = np.searchsorted(self.known, distinct)
-        counts = self.count[at][place]
+        counts = self.count[at][place].astype(np.int64)
         ends = np.cumsum(counts)
         pick = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.begin[at][place] - ends + counts, counts)
         totals = np.concatenate([[0], ends])
