@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from dealscope.schema import FALSE_TOKENS, TRUE_TOKENS
 
-# YYYY-MM-DD, optionally followed by a midnight time of day.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00| 00:00:00)?$"
+# YYYY-MM-DD, optionally followed by a midnight time of day. \z allows no line break at the end.
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00| 00:00:00)?\z"
 # Plain decimal or exponent notation, no separators, signs only in front.
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_iso_date(col: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dealscope.operators.validation import conform, failed_column
 from dealscope.schema import STORED_COLUMNS, STORED_FACTS
+from dealscope.session import checkpoint_root
 
 
 def judged(rows: DataFrame) -> DataFrame:
@@ -115,6 +116,7 @@ def late_batches(arrivals: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
        fixed time buckets, and an equi-join on the bucket number finds the candidates,
        which are then compared exactly.
     """
+    checkpoint_root(arrivals.sparkSession)
     ranged = (
         arrivals.repartitionByRange("batch_id")
         .withColumn("_part", F.spark_partition_id())

@@ -17,13 +17,22 @@ from dealscope.functions.formatting import format_money, format_share, label_or_
 from dealscope.functions.ranking import first_by
 
 # Sums of money are taken as exact decimals (to a millionth of a million) and turned
-# back into doubles, so the total does not depend on partitioning or row order.
+# back into doubles, so the total does not depend on partitioning or row order. What
+# such a decimal cannot hold, from very large or very small values, is summed as doubles.
 MONEY = "decimal(28,6)"
+_LARGEST_EXACT = 1e15
+
+
+def money_parts(value: Column) -> tuple[Column, Column]:
+    """A double as a decimal, and what the decimal leaves out (0 for ordinary values)."""
+    exact = F.when(F.abs(value) < _LARGEST_EXACT, value.cast(MONEY))
+    return exact, value - F.coalesce(exact.cast("double"), F.lit(0.0))
 
 
 def exact_sum(value: Column) -> Column:
-    """Order-independent sum of a double column (null when no row contributes)."""
-    return F.sum(value.cast(MONEY)).cast("double")
+    """Sum of a double column, order-independent for ordinary values (null when no row contributes)."""
+    exact, rest = money_parts(value)
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def disclosed_value(df_value: str = "deal_value_usd_m", flag: str = "deal_value_disclosed") -> Column:
@@ -61,15 +70,19 @@ def kpis_by(deals: DataFrame, keys: list[str]) -> DataFrame:
 
     One scan: per (group, area) partial measures, then one aggregate per group.
     """
+    exact, rest = money_parts(F.when(F.col("deal_value_disclosed"), F.col("deal_value_usd_m")))
     per_area = deals.groupBy(*keys, "capability_area").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("announced_date").alias("_newest"),
-        F.sum(F.when(F.col("deal_value_disclosed"), F.col("deal_value_usd_m").cast(MONEY))).alias("_value"),
+        F.sum(exact).alias("_value"),
+        F.sum(rest).alias("_rest"),
         F.count_if(F.col("build_buy_partner") == F.lit("Partner")).alias("_partner"),
     )
     return per_area.groupBy(*keys).agg(
         F.sum("_n").alias("deal_count"),
-        F.coalesce(F.sum("_value").cast("double"), F.lit(0.0)).alias("disclosed_value_usd_m"),
+        (F.coalesce(F.sum("_value").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("_rest"), F.lit(0.0))).alias(
+            "disclosed_value_usd_m"
+        ),
         first_by(
             F.col("capability_area"),
             *_tie_key_of(F.col("_n"), F.col("_newest"), F.col("capability_area")),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.session import written
+from dealscope.session import checkpoint_root, written
 
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition << 33 | row within partition
 
@@ -34,6 +34,7 @@ def number_within_groups(
     every partition its offset, and a reliable checkpoint pins the partitioning
     between the two passes.
     """
+    checkpoint_root(df.sparkSession)
     keys = [F.col(g) for g in group_cols] + [_as_column(o) for o in order_cols]
     tagged = (
         df.repartitionByRange(*keys)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.text import canonical_text
-from dealscope.operators.metrics import MONEY, dominant_value, exact_sum
+from dealscope.operators.metrics import MONEY, dominant_value, exact_sum, money_parts
 from dealscope.operators.ordering import top_k_within_groups
 from dealscope.schema import FACETS, STORED_FACTS
 from dealscope.functions.ranking import first_by, newest_first
@@ -176,7 +176,7 @@ def value_stats_by_capability(deals: DataFrame) -> DataFrame:
     stats = deals.groupBy("capability_area").agg(
         F.count(F.lit(1)).alias("deal_count"),
         F.count_if(disclosed).alias("disclosed_count"),
-        F.sum(value.cast(MONEY)).alias("_sum"),
+        exact_sum(value).alias("_sum"),
         F.min(value).alias("min_value_usd_m"),
         F.max(value).alias("max_value_usd_m"),
     )
@@ -184,10 +184,10 @@ def value_stats_by_capability(deals: DataFrame) -> DataFrame:
         "capability_area",
         "deal_count",
         "disclosed_count",
-        F.coalesce(F.col("_sum").cast("double"), F.lit(0.0)).alias("disclosed_value_usd_m"),
+        F.coalesce("_sum", F.lit(0.0)).alias("disclosed_value_usd_m"),
         "min_value_usd_m",
         "max_value_usd_m",
-        F.when(F.col("disclosed_count") > 0, F.col("_sum").cast("double") / F.col("disclosed_count")).alias(
+        F.when(F.col("disclosed_count") > 0, F.col("_sum") / F.col("disclosed_count")).alias(
             "mean_value_usd_m"
         ),
     )
@@ -284,27 +284,30 @@ def region_value_trend(deals: DataFrame) -> DataFrame:
     counts as zero and the change against it stays null. Sums are exact decimals.
     """
     disclosed = F.col("deal_value_disclosed")
+    exact, rest = money_parts(F.when(disclosed, F.col("deal_value_usd_m")))
     per_year = deals.groupBy("region", "announced_year").agg(
         F.count(F.lit(1)).alias("deal_count"),
         F.count_if(disclosed).alias("disclosed_count"),
-        F.coalesce(F.sum(F.when(disclosed, F.col("deal_value_usd_m").cast(MONEY))), F.lit(0).cast(MONEY)).alias("_value"),
+        F.coalesce(F.sum(exact), F.lit(0).cast(MONEY)).alias("_value"),
+        F.coalesce(F.sum(rest), F.lit(0.0)).alias("_rest"),
     )
     prev = per_year.select(
         "region",
         (F.col("announced_year") + 1).alias("announced_year"),
         F.col("_value").alias("_prev"),
+        F.col("_rest").alias("_prev_rest"),
     )
     joined = per_year.join(prev, ["region", "announced_year"], "left")
-    prev_value = F.coalesce(F.col("_prev"), F.lit(0).cast(MONEY))
+    prev_exact, prev_rest = F.coalesce("_prev", F.lit(0).cast(MONEY)), F.coalesce("_prev_rest", F.lit(0.0))
+    prev_value = prev_exact.cast("double") + prev_rest
+    change = (F.col("_value") - prev_exact).cast("double") + (F.col("_rest") - prev_rest)
     return joined.select(
         "region",
         F.col("announced_year").cast("int"),
         "deal_count",
         "disclosed_count",
-        F.col("_value").cast("double").alias("disclosed_value_usd_m"),
-        prev_value.cast("double").alias("prev_value_usd_m"),
-        (F.col("_value") - prev_value).cast("double").alias("change_usd_m"),
-        F.when(prev_value > 0, F.lit(100.0) * (F.col("_value") - prev_value).cast("double") / prev_value.cast("double")).alias(
-            "change_pct"
-        ),
+        (F.col("_value").cast("double") + F.col("_rest")).alias("disclosed_value_usd_m"),
+        prev_value.alias("prev_value_usd_m"),
+        change.alias("change_usd_m"),
+        F.when(prev_value > 0, F.lit(100.0) * change / prev_value).alias("change_pct"),
     )

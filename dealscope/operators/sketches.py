@@ -15,8 +15,6 @@ from dealscope.operators.profiles import company_sides
 
 # log2 of the number of HLL registers: 2^16 registers give about 0.4% relative error.
 PRESET_SKETCH_LG_K = 16
-# 2^14 registers give about 0.8% relative error, for the many small (acquirer, year) groups.
-TARGET_SKETCH_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -45,10 +43,14 @@ def approx_companies_by_preset(selected: DataFrame, presets: DataFrame) -> DataF
 
 
 def approx_distinct_targets(deals: DataFrame) -> DataFrame:
-    """Per (acquirer, year): exact deals and the estimated number of distinct targets."""
-    return deals.groupBy("acquirer", "announced_year").agg(
-        F.count(F.lit(1)).alias("deal_count"),
-        approx_distinct("target_or_partner", TARGET_SKETCH_LG_K).alias("distinct_targets"),
+    """Per (acquirer, year): deals and distinct targets.
+
+    Each (acquirer, year, target) is counted first. A target is one row of each task at most,
+    so the count can be exact at about the cost of a sketch for each of the many small groups.
+    """
+    per_target = deals.groupBy("acquirer", "announced_year", "target_or_partner").agg(F.count(F.lit(1)).alias("_n"))
+    return per_target.groupBy("acquirer", "announced_year").agg(
+        F.sum("_n").alias("deal_count"), F.count("target_or_partner").cast("double").alias("distinct_targets")
     )
 
 

@@ -177,8 +177,9 @@ def flag_failed(rows: DataFrame) -> DataFrame:
 class ValidationError(ValueError):
     """Raised by a failed gate; carries the number of failing rows."""
 
-    def __init__(self, failed_rows: int, total_rows: int):
-        super().__init__(f"{failed_rows} of {total_rows} rows failed validation")
+    def __init__(self, failed_rows: int, total_rows: int, duplicate_ids: int = 0):
+        repeated = f"; {duplicate_ids} deal ids repeat" if duplicate_ids else ""
+        super().__init__(f"{failed_rows} of {total_rows} rows failed validation{repeated}")
         self.failed_rows = failed_rows
         self.total_rows = total_rows
 
@@ -278,6 +279,14 @@ def full_refresh_load(spark: SparkSession, rows: DataFrame, table_path: str) ->
     )
 
 
+def require_loaded(summary: DataFrame) -> int:
+    """The rows written by :func:`full_refresh_load`; raises :class:`ValidationError` if it refused the load."""
+    load = summary.first()
+    if not load["loaded"]:
+        raise ValidationError(load["failed_rows"], load["total_rows"], load["duplicate_ids"])
+    return load["rows_written"]
+
+
 def check_unique_key(rows: DataFrame) -> DataFrame:
     """Non-null deal ids carried by two or more distinct raw rows."""
     return (

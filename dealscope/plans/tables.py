@@ -34,7 +34,7 @@ def ensure_deal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def load() -> None:
         rows = feed.scan_raw_feed(feed.read_feed(spark, table_path(tables_dir, "deal_feed")))
-        validation.full_refresh_load(spark, rows, path)
+        validation.require_loaded(validation.full_refresh_load(spark, rows, path))
 
     return deal_table.ensure_deal_table(spark, path, load)
 

@@ -66,11 +66,11 @@ def write_deal_table(deals: DataFrame, path: str) -> None:
 
     Static overwrite removes years absent from the input. Rows are rebalanced by
     year first so that each year is written by a few full-size files rather than
-    one small file per task and year.
+    one small file per task and year; a year too large for one task is split.
     """
     (
         deals.select(*STORED_COLUMNS)
-        .repartition("announced_year")
+        .hint("rebalance", "announced_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("announced_year")

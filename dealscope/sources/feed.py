@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.text import null_missing_tokens
 from dealscope.schema import DEAL_FIELDS, FEED_SCHEMA, RAW_ROW_COLUMNS
+from dealscope.session import written
 
 ROW_KEY = ["batch_id", "row_index"]
 
@@ -51,7 +52,13 @@ def null_tokens(feed: DataFrame) -> DataFrame:
 def scan_raw_feed(feed: DataFrame) -> DataFrame:
     """One row per delivered (batch_id, row_index), missing-value tokens as nulls.
 
-    A batch delivered twice yields identical copies; they are folded here with a
-    key-only shuffle (partial de-duplication happens before the exchange).
+    A batch delivered twice yields identical copies. Which batches were is found from the two
+    key columns alone; only their rows are shuffled to fold the copies. All other rows are
+    read in place, so filters on them reach the scan.
     """
-    return null_tokens(feed).dropDuplicates(ROW_KEY).select(*RAW_ROW_COLUMNS)
+    repeated = feed.groupBy(*ROW_KEY).count().where("count > 1").select(F.col("batch_id").alias("_repeated")).distinct()
+    repeated = written(repeated, "redelivered-batches")
+    same = F.col("batch_id").eqNullSafe(F.col("_repeated"))
+    once = feed.join(repeated, same, "left_anti")
+    again = feed.join(repeated, same, "left_semi").dropDuplicates(ROW_KEY)
+    return null_tokens(once.unionByName(again)).select(*RAW_ROW_COLUMNS)
