@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dealscope.operators.validation import conform, failed_column
 from dealscope.schema import STORED_COLUMNS, STORED_FACTS
-from dealscope.session import checkpoint_root
+from dealscope.session import checkpoint_root, written
+from dealscope.sources import deal_table
 
 
 def judged(rows: DataFrame) -> DataFrame:
@@ -232,6 +233,21 @@ def merge_accepted_batches(book: DataFrame, rows: DataFrame, verdicts: DataFrame
     )
 
 
+def publish_accepted_batches(rows: DataFrame, path: str, base: DataFrame) -> None:
+    """Upserts the accepted batches that the table at ``path`` does not include yet, each exactly once.
+
+    The table starts from ``base`` when it has no complete contents. Rows and the list of applied
+    batches become visible together, so a run that stops midway is simply repeated.
+    """
+    spark = rows.sparkSession
+    book = deal_table.read_deal_table(spark, path) if deal_table.table_is_complete(spark, path) else base
+    done = deal_table.applied_batches(spark, path)
+    fresh = written(batch_gate(rows).where("accepted").join(done, "batch_id", "left_anti"), "fresh-batches")
+    deal_table.write_deal_table(
+        merge_accepted_batches(book, rows, fresh), path, applied=done.unionByName(fresh.select("batch_id"))
+    )
+
+
 def review_queue(clean: DataFrame, book: DataFrame) -> DataFrame:
     """Per passing feed row: 'new' (id not stored), 'changed' (any other column differs) or 'same'."""
     stored = book.select("deal_id", F.struct(*[F.col(c) for c in STORED_FACTS]).alias("_stored"))

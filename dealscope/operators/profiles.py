@@ -311,3 +311,91 @@ def region_value_trend(deals: DataFrame) -> DataFrame:
         change.alias("change_usd_m"),
         F.when(prev_value > 0, F.lit(100.0) * change / prev_value).alias("change_pct"),
     )
+
+
+def source_coverage(deals: DataFrame) -> DataFrame:
+    """Per source site: deals, links to its front page, links that several deals share, distinct links.
+
+    The site is the lower-cased host part of an http(s) link, null for any other text. Deals are
+    counted per link first, so a link that very many deals carry is combined before it is shuffled.
+    """
+    links = deals.groupBy("source_url").agg(F.count(F.lit(1)).alias("_n"))
+    site = F.lower(F.regexp_extract("source_url", r"(?i)^https?://([^/?#]+)", 1))
+    front = F.col("source_url").rlike(r"(?i)^https?://[^/?#]+/?\z")
+    return (
+        links.select(F.when(site != "", site).alias("site"), front.alias("_front"), "_n")
+        .groupBy("site")
+        .agg(
+            F.sum("_n").alias("deal_count"),
+            F.coalesce(F.sum(F.when(F.col("_front"), F.col("_n"))), F.lit(0)).alias("front_page_count"),
+            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("shared_count"),
+            F.count(F.lit(1)).alias("distinct_links"),
+        )
+    )
+
+
+def partner_to_buy(deals: DataFrame) -> DataFrame:
+    """Company pairs that partnered first and did a buy deal later, with the days between.
+
+    Deals are first combined per pair and day, so the windows over a pair hold one row per
+    calendar day at most, however many deals the pair did.
+    """
+    one, other = F.col("acquirer"), F.col("target_or_partner")
+    posture = F.col("build_buy_partner")
+    days = (
+        deals.where((one != other) & posture.isin("Partner", "Buy"))
+        .groupBy(F.least(one, other).alias("company_a"), F.greatest(one, other).alias("company_b"), "announced_date")
+        .agg(
+            F.count_if(posture == "Partner").alias("_partner"),
+            F.min(F.when(posture == "Buy", F.col("deal_id"))).alias("buy_deal_id"),
+        )
+    )
+    pair = Window.partitionBy("company_a", "company_b")
+    day = F.col("announced_date")
+    later_buy = F.col("buy_deal_id").isNotNull() & (day > F.col("partner_since"))
+    return (
+        days.withColumn("partner_since", F.min(F.when(F.col("_partner") > 0, day)).over(pair))
+        .withColumn("bought_on", F.min(F.when(later_buy, day)).over(pair))
+        .withColumn("partner_deals", F.sum(F.when(day < F.col("bought_on"), F.col("_partner"))).over(pair))
+        .where(day == F.col("bought_on"))
+        .select(
+            "company_a",
+            "company_b",
+            "partner_since",
+            "bought_on",
+            F.datediff("bought_on", "partner_since").alias("days_between"),
+            "partner_deals",
+            "buy_deal_id",
+        )
+    )
+
+
+def comparable_deals(deals: DataFrame, k: int = 5) -> DataFrame:
+    """Per deal, the k latest earlier deals of its type and area with a known price, and their median.
+
+    Each (type, area, day) keeps its first k priced deals by id. Windows then run over these days, so
+    their length is bounded by the calendar, not by the deals of a busy area.
+    """
+    kind = ["deal_type", "capability_area"]
+    known = deals.where(F.col("deal_value_disclosed") & (F.col("deal_value_usd_m") > 0))
+    first = top_k_within_groups(
+        known.select(*kind, "announced_date", "deal_id", "deal_value_usd_m"),
+        [*kind, "announced_date"], ["deal_id"], k, spread_col="deal_id",
+    )
+    priced = first.groupBy(*kind, "announced_date").agg(
+        F.sort_array(F.collect_list(F.struct("deal_id", "deal_value_usd_m"))).alias("_own")
+    )
+    # The k latest priced deals up to and with a day lie within the last k days that have any.
+    recent = Window.partitionBy(*kind).orderBy(F.col("announced_date"))
+    up_to = F.slice(F.flatten(F.reverse(F.collect_list("_own").over(recent.rowsBetween(1 - k, 0)))), 1, k)
+    states = priced.select(*kind, "announced_date", up_to.alias("_latest"))
+    days = deals.select(*kind, "announced_date").distinct().join(states, [*kind, "announced_date"], "left")
+    before = F.last("_latest", ignorenulls=True).over(recent.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = days.select(*kind, "announced_date", before.alias("_found"))
+    values, n = F.sort_array(F.col("_found.deal_value_usd_m")), F.size("_found")
+    middle = (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2
+    return deals.select("deal_id", *kind, "announced_date").join(earlier, [*kind, "announced_date"]).select(
+        "deal_id",
+        F.coalesce("_found.deal_id", F.array().cast("array<string>")).alias("comparable_ids"),
+        F.when(n > 0, middle).alias("median_value_usd_m"),
+    )

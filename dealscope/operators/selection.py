@@ -3,15 +3,11 @@
 A preset has an inclusive year range, four facet lists (null = any, empty = none)
 and a company list (null or empty = any; matched on either party, whole text).
 
-Two physical strategies:
-
-* Presets are a small configuration table. When it holds at most
-  ``BROADCAST_PRESET_LIMIT`` rows (counted before planning), it is broadcast and
-  every deal row is tested against each preset's conditions in the scan's own
-  stage: no shuffle of the deals, and a deal emits one row per preset it matches.
-* Beyond that bound, deals and presets are both exploded to (condition kind,
-  value) keys and equi-joined, and a deal is selected when it meets every
-  condition kind its preset constrains.
+Presets and deals meet in an equi-join. Each preset is entered under one of its lists, the
+narrowest kind it has (companies, then areas, regions, types, postures), or under "any" when it has
+none; each deal is looked up under its own values of these kinds. The rest of the preset's conditions
+is tested on the rows that meet. Spark broadcasts a small preset table by its size and shuffles a
+large one; the rows selected are the same.
 """
 
 from __future__ import annotations
@@ -23,8 +19,6 @@ from pyspark.sql import functions as F
 
 from dealscope.schema import PRESET_FACET_LISTS
 
-BROADCAST_PRESET_LIMIT = 10_000
-
 YEAR, FACETS, PARTIES = "year", "facets", "parties"
 ALL_CONDITIONS = (YEAR, FACETS, PARTIES)
 
@@ -50,76 +44,49 @@ def _preset_condition(conditions) -> Column:
     return reduce(lambda a, b: a & b, parts, F.lit(True))
 
 
-def _broadcast_selection(deals: DataFrame, presets: DataFrame, conditions) -> DataFrame:
-    """Each deal row is matched against the broadcast presets in one narrow pass."""
-    needed = ["preset_id", "year_from", "year_to", *PRESET_FACET_LISTS, "companies"]
-    chosen = deals.join(F.broadcast(presets.select(*needed)), _preset_condition(conditions), "inner")
-    return chosen.select("preset_id", *[deals[c] for c in deals.columns])
+# Kinds of entries, narrowest first: preset list and the deal column it constrains.
+_ENTRY_LISTS = ["capability_areas", "regions", "deal_types", "postures"]
 
 
-def _joined_selection(deals: DataFrame, presets: DataFrame, conditions) -> DataFrame:
-    """Distributed selection for large preset tables (no driver collection)."""
-    kinds: list[Column] = []
-    required: list[Column] = []
-    preset_keys: list[DataFrame] = []
-    pid = F.col("preset_id")
-    if YEAR in conditions:
-        bounds = deals.agg(F.min("announced_year").alias("lo"), F.max("announced_year").alias("hi"))
-        lo = F.greatest(F.coalesce("year_from", "lo"), F.col("lo"))
-        hi = F.least(F.coalesce("year_to", "hi"), F.col("hi"))
-        years = presets.join(F.broadcast(bounds), how="inner", on=F.lit(True)).select(
-            pid,
-            F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias(
-                "value"
-            ),
-        )
-        preset_keys.append(years.select(pid, F.lit("year").alias("kind"), F.col("value").cast("string").alias("value")))
-        kinds.append(F.struct(F.lit("year").alias("kind"), F.col("announced_year").cast("string").alias("value")))
-        required.append(F.lit(1))
+def _entry(kind: str, value: Column, repeat: bool = False) -> Column:
+    return F.struct(F.lit(kind).alias("_kind"), value.alias("_value"), F.lit(repeat).alias("_second"))
+
+
+def _listed_entries(kind: str, column: str) -> Column:
+    return F.transform(F.array_distinct(column), lambda value: _entry(kind, value))
+
+
+def _preset_entries(conditions) -> Column:
+    """The (kind, value) pairs one preset is entered under; none for a preset with an empty facet list."""
+    lists = [(F.size("companies") > 0, "company", "companies")] if PARTIES in conditions else []
     if FACETS in conditions:
-        for list_col, deal_col in PRESET_FACET_LISTS.items():
-            preset_keys.append(
-                presets.select(pid, F.lit(deal_col).alias("kind"), F.explode(list_col).alias("value"))
-            )
-            kinds.append(F.struct(F.lit(deal_col).alias("kind"), F.col(deal_col).alias("value")))
-            required.append(F.when(F.col(list_col).isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-    if PARTIES in conditions:
-        preset_keys.append(
-            presets.select(pid, F.lit("company").alias("kind"), F.explode("companies").alias("value"))
-        )
-        kinds.append(F.struct(F.lit("company").alias("kind"), F.col("acquirer").alias("value")))
-        kinds.append(F.struct(F.lit("company").alias("kind"), F.col("target_or_partner").alias("value")))
-        required.append(F.when(F.size(F.coalesce("companies", F.array())) > 0, F.lit(1)).otherwise(F.lit(0)))
-    need = presets.select(pid, reduce(lambda a, b: a + b, required, F.lit(0)).alias("need"))
-    unconstrained = need.where(F.col("need") == 0).select(pid)
-    keys = reduce(DataFrame.unionByName, preset_keys).dropDuplicates()
-    deal_keys = deals.select("deal_id", F.inline(F.array(*kinds)))
-    met = (
-        deal_keys.join(keys, ["kind", "value"])
-        .groupBy("preset_id", "deal_id")
-        .agg(F.countDistinct("kind").alias("met"))
-        .join(need, "preset_id")
-        .where(F.col("met") == F.col("need"))
-        .select("preset_id", "deal_id")
-    )
-    every = deals.select("deal_id").join(F.broadcast(unconstrained), how="inner", on=F.lit(True))
-    return met.unionByName(every).join(deals, "deal_id").select("preset_id", *deals.columns)
+        lists += [(F.col(c).isNotNull(), PRESET_FACET_LISTS[c], c) for c in _ENTRY_LISTS]
+    entries = F.array(_entry("any", F.lit("")))
+    for present, kind, column in reversed(lists):
+        entries = F.when(present, _listed_entries(kind, column)).otherwise(entries)
+    return entries
+
 
+def _deal_entries(conditions) -> Column:
+    """The (kind, value) pairs one deal is looked up under."""
+    entries = [_entry("any", F.lit(""))]
+    if FACETS in conditions:
+        entries += [_entry(PRESET_FACET_LISTS[c], F.col(PRESET_FACET_LISTS[c])) for c in _ENTRY_LISTS]
+    if PARTIES in conditions:
+        entries += [_entry("company", F.col("acquirer")), _entry("company", F.col("target_or_partner"), repeat=True)]
+    return F.array(*entries)
 
-def select_deals(
-    deals: DataFrame,
-    presets: DataFrame,
-    conditions=ALL_CONDITIONS,
-    broadcast_limit: int = BROADCAST_PRESET_LIMIT,
-) -> DataFrame:
-    """``deals`` with a ``preset_id`` column: one row per (preset, deal it selects).
 
-    The preset table is counted first (up to ``broadcast_limit`` + 1 rows); only a
-    table within the limit is broadcast.
-    """
-    if presets.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        return _broadcast_selection(deals, presets, conditions)
-    return _joined_selection(deals, presets, conditions)
+def select_deals(deals: DataFrame, presets: DataFrame, conditions=ALL_CONDITIONS) -> DataFrame:
+    """``deals`` with a ``preset_id`` column: one row per (preset, deal it selects)."""
+    needed = ["preset_id", "year_from", "year_to", *PRESET_FACET_LISTS, "companies"]
+    entered = presets.select(*needed, F.inline(_preset_entries(conditions))).drop("_second")
+    looked_up = deals.select("*", F.inline(_deal_entries(conditions)))
+    chosen = looked_up.join(entered, ["_kind", "_value"]).where(_preset_condition(conditions))
+    if PARTIES in conditions:  # a deal whose two parties are both listed is selected once
+        found_before = F.coalesce(F.array_contains("companies", F.col("acquirer")), F.lit(False))
+        chosen = chosen.where(~(F.col("_second") & found_before))
+    return chosen.select("preset_id", *[looked_up[c] for c in deals.columns])
 
 
 def preset_selection(deals: DataFrame, presets: DataFrame) -> DataFrame:

@@ -179,7 +179,8 @@ class ValidationError(ValueError):
 
     def __init__(self, failed_rows: int, total_rows: int, duplicate_ids: int = 0):
         repeated = f"; {duplicate_ids} deal ids repeat" if duplicate_ids else ""
-        super().__init__(f"{failed_rows} of {total_rows} rows failed validation{repeated}")
+        found = f"{failed_rows} of {total_rows} rows failed validation" if total_rows else "no rows were delivered"
+        super().__init__(f"{found}{repeated}")
         self.failed_rows = failed_rows
         self.total_rows = total_rows
 
@@ -255,12 +256,12 @@ def conform_columns(rows: DataFrame) -> DataFrame:
 LOAD_SUMMARY_SCHEMA = "total_rows bigint, failed_rows bigint, duplicate_ids bigint, loaded boolean, rows_written bigint"
 
 
-def full_refresh_load(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
+def full_refresh_load(spark: SparkSession, rows: DataFrame, table_path: str, min_rows: int = 0) -> DataFrame:
     """All-or-nothing load of distinct raw rows into the stored table at ``table_path``.
 
     Every row is validated and deal_id uniqueness is checked, both as one action,
-    before anything is written. Only when no row fails and no id repeats is the
-    table replaced (partitioned by year, committed with a ``_SUCCESS`` marker);
+    before anything is written. Only when no row fails, no id repeats and at least
+    ``min_rows`` rows came is the table replaced (a new snapshot, partitioned by year);
     otherwise the old table stays untouched. Returns one summary row, whose
     ``rows_written`` is counted while the rows are written.
     """
@@ -268,13 +269,14 @@ def full_refresh_load(spark: SparkSession, rows: DataFrame, table_path: str) ->
     from dealscope.sources.deal_table import write_deal_table
 
     verdict = load_verdict(rows).first()
+    loaded = bool(verdict["loaded"]) and verdict["total_rows"] >= min_rows
     written = 0
-    if verdict["loaded"]:
+    if loaded:
         observed = Observation("rows_written")
         write_deal_table(conform(rows).drop(*ROW_KEY).observe(observed, F.count(F.lit(1)).alias("n")), table_path)
         written = observed.get["n"]
     return spark.createDataFrame(
-        [(verdict["total_rows"], verdict["failed_rows"], verdict["duplicate_ids"], bool(verdict["loaded"]), written)],
+        [(verdict["total_rows"], verdict["failed_rows"], verdict["duplicate_ids"], loaded, written)],
         LOAD_SUMMARY_SCHEMA,
     )
 
@@ -287,6 +289,18 @@ def require_loaded(summary: DataFrame) -> int:
     return load["rows_written"]
 
 
+def load_csv_files(spark: SparkSession, csv_path: str, table_path: str) -> int:
+    """Loads a folder of CSV files as one delivery into the stored table; returns the number of rows loaded.
+
+    Raises :class:`ValidationError`, and leaves the old table as it was, when any row fails, a deal_id
+    repeats (across files too) or there are no rows.
+    """
+    from dealscope.sources.feed import null_tokens, read_feed_csv
+
+    rows = null_tokens(read_feed_csv(spark, csv_path))
+    return require_loaded(full_refresh_load(spark, rows, table_path, min_rows=1))
+
+
 def check_unique_key(rows: DataFrame) -> DataFrame:
     """Non-null deal ids carried by two or more distinct raw rows."""
     return (

@@ -266,10 +266,8 @@ BATCH_GATE_SQL = f"WITH {VIOLATIONS_SQL}, {GATE_SQL} SELECT * FROM gate"
 
 def merge_accepted_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table after upserting accepted batches in order of arrival, written and read back."""
-    rows = raw_rows(spark, tables_dir)
-    merged = batches.merge_accepted_batches(deals_of(spark, tables_dir), rows, batches.batch_gate(rows))
     path = fresh_folder(spark, "deal-table")
-    deal_table.write_deal_table(merged, path)
+    batches.publish_accepted_batches(raw_rows(spark, tables_dir), path, deals_of(spark, tables_dir))
     return deal_table.read_deal_table(spark, path)
 
 

@@ -285,3 +285,62 @@ def frequent_acquirers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def party_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of companies linked through chains of deals."""
     return graph.party_components(deals_of(spark, tables_dir, "acquirer", "target_or_partner"))
+
+
+def source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source site, how many deals rest on it and how many links lead to no page of their own."""
+    return profiles.source_coverage(deals_of(spark, tables_dir, "source_url"))
+
+
+SOURCE_COVERAGE_SQL = """
+WITH l AS (
+  SELECT source_url, count(*) OVER (PARTITION BY source_url) AS n,
+         nullif(lower(regexp_extract(source_url, '^https?://([^/?#]*)', 1, 'i')), '') AS site FROM deal_book
+)
+SELECT site, count(*) AS deal_count,
+       count_if(site IS NOT NULL AND substr(source_url, strpos(source_url, '://') + 3 + length(site)) IN ('', '/')) AS front_page_count,
+       count_if(n > 1) AS shared_count, count(DISTINCT source_url) AS distinct_links
+FROM l GROUP BY site"""
+
+
+def partner_to_buy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company pairs that first partnered and later did a buy deal, and how long that took."""
+    deals = deals_of(spark, tables_dir, "deal_id", "acquirer", "target_or_partner", "build_buy_partner", "announced_date")
+    return profiles.partner_to_buy(deals)
+
+
+PARTNER_TO_BUY_SQL = """
+WITH d AS (
+  SELECT least(acquirer, target_or_partner) AS a, greatest(acquirer, target_or_partner) AS b,
+         announced_date AS day, build_buy_partner AS posture, deal_id
+  FROM deal_book WHERE acquirer <> target_or_partner
+), p AS (SELECT a, b, min(day) AS since FROM d WHERE posture = 'Partner' GROUP BY ALL),
+buys AS (
+  SELECT a, b, since, day, deal_id, row_number() OVER (PARTITION BY a, b ORDER BY day, deal_id) AS r
+  FROM d JOIN p USING (a, b) WHERE posture = 'Buy' AND day > since
+)
+SELECT a AS company_a, b AS company_b, since AS partner_since, day AS bought_on,
+       CAST(day - since AS INTEGER) AS days_between,
+       (SELECT count(*) FROM d WHERE d.a = x.a AND d.b = x.b AND d.posture = 'Partner' AND d.day < x.day) AS partner_deals,
+       deal_id AS buy_deal_id
+FROM buys x WHERE r = 1"""
+
+
+def comparable_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every deal, the five latest earlier deals of its kind with a known price, and their median."""
+    return profiles.comparable_deals(
+        deals_of(
+            spark, tables_dir, "deal_id", "deal_type", "capability_area", "announced_date", "deal_value_disclosed", "deal_value_usd_m"
+        )
+    )
+
+
+COMPARABLE_DEALS_SQL = """
+WITH c AS (
+  SELECT d.deal_id, e.deal_id AS other, e.deal_value_usd_m AS v,
+         row_number() OVER (PARTITION BY d.deal_id ORDER BY e.announced_date DESC, e.deal_id) AS r
+  FROM deal_book d JOIN deal_book e ON e.deal_type = d.deal_type AND e.capability_area = d.capability_area
+   AND e.deal_value_disclosed AND e.deal_value_usd_m > 0 AND e.announced_date < d.announced_date
+), t AS (SELECT deal_id, list(other ORDER BY r) AS ids, median(v) AS m FROM c WHERE r <= 5 GROUP BY deal_id)
+SELECT deal_id, coalesce(ids, []) AS comparable_ids, m AS median_value_usd_m
+FROM deal_book LEFT JOIN t USING (deal_id)"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +20,52 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
+def csv_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header, line_end): the first line with text of every CSV file, and what ends its lines."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_line"),
+        F.substring_index("value", "\r", 1).alias("header"),
+        F.when(~F.contains("value", F.lit("\r")), F.lit("\n"))
+        .when(F.locate("\r", "value") == F.length("value"), F.lit("\r\n"))
+        .otherwise(F.lit("\r"))
+        .alias("line_end"),
+    )
+    first = F.min_by(F.struct("header", "line_end"), "_line").alias("first")
+    return lines.where("_start = 0 AND trim(header) != ''").groupBy("file").agg(first).select("file", "first.*")
+
+
 def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Delivered CSV files with a header; the 15 deal columns as text, bound by header name.
+    """Delivered CSV files as raw feed rows, each file bound by its own header.
 
-    No type is inferred: without a schema every CSV column is read as text and named
-    by the header, so the column order of a file does not matter, extra columns are
+    Files are grouped by header line, so files may differ in column order, extra columns are
     ignored and a missing deal column comes back as nulls (failing the required rule).
-    Quoted commas, doubled quotes and quoted line breaks are honoured. Multi-line
-    files cannot be split, so pass ``multi_line=False`` for large single-line files.
+    Every deal column is text; quoted commas, doubled quotes and quoted line breaks are honoured.
+    Each file is a batch: batch_id is a hash of its path, row_index rises with the place in the file
+    and received_at is when the file was last written. Multi-line files cannot be split, so pass
+    ``multi_line=False`` for large single-line files.
     """
+    groups = csv_headers(spark, path).groupBy("header", "line_end").agg(F.collect_list("file").alias("files")).collect()
+    parts = [_csv_of_one_header(spark, group["files"], group["line_end"], multi_line) for group in groups]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], FEED_SCHEMA))
+
+
+def _csv_of_one_header(spark: SparkSession, files: list[str], line_end: str, multi_line: bool) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
-        .csv(path)
+        .option("lineSep", line_end)  # a guessed line end would also be changed inside quoted cells
+        .csv([unquote(f) for f in files])
     )
-    present = set(raw.columns)
+    names = {c.strip("\ufeff"): c for c in raw.columns}  # some tools start a file with a byte order mark
     return raw.select(
-        *[(F.col(f"`{c}`") if c in present else F.lit(None)).cast("string").alias(c) for c in DEAL_FIELDS]
+        *[(F.col(f"`{names[c]}`") if c in names else F.lit(None)).cast("string").alias(c) for c in DEAL_FIELDS],
+        F.xxhash64("_metadata.file_path").alias("batch_id"),
+        F.monotonically_increasing_id().alias("row_index"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
     )
 
 

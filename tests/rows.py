@@ -54,6 +54,11 @@ BASE_RAW = {
 }
 
 
+def raw_row(**changes):
+    """One delivered row as text cells."""
+    return {**BASE_RAW, **changes}
+
+
 def feed(spark, *overrides, batch_id=1, received=dt.datetime(2025, 1, 1, 12, 0, 0)):
     out = []
     for i, o in enumerate(overrides):
@@ -75,4 +80,4 @@ def presets(spark, *rows):
     return spark.createDataFrame(out, PRESET_SCHEMA)
 
 
-__all__ = ["DEAL_FIELDS", "deals", "feed", "presets"]
+__all__ = ["DEAL_FIELDS", "deals", "feed", "presets", "raw_row"]

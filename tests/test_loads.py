@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from dealscope.operators import validation
+from dealscope.operators import batches, validation
+from dealscope.schema import DEAL_FIELDS
 from dealscope.sources import deal_table
 from dealscope.sources.feed import scan_raw_feed
-from rows import deals, feed
+from rows import deals, feed, raw_row
 
 
 def _ids(df):
@@ -24,7 +27,8 @@ def test_refresh_replaces_contents_and_drops_years(spark, scratch):
     deal_table.write_deal_table(deals(spark, {}), path)
     again = deal_table.read_deal_table(spark, path)
     assert _ids(again) == ["D1"]
-    assert sorted(os.listdir(path)) == ["._SUCCESS.crc", "_SUCCESS", "announced_year=2020"]
+    current = deal_table.current_snapshot(spark, path)
+    assert sorted(os.listdir(current)) == ["._SUCCESS.crc", "_SUCCESS", "announced_year=2020"]
     assert again.schema == deal_table.STORED_SCHEMA
 
 
@@ -66,3 +70,80 @@ def test_missing_stored_column_fails(spark, scratch):
     deals(spark, {}).drop("region").write.parquet(path)
     with pytest.raises(deal_table.MissingColumnsError):
         deal_table.read_deal_table(spark, path)
+
+
+def test_a_write_that_stops_midway_leaves_the_old_table(spark, scratch):
+    path = f"{scratch}/table"
+    deal_table.write_deal_table(deals(spark, {}), path)
+    broken = deals(spark, {}, {}).withColumn("deal_name", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        deal_table.write_deal_table(broken, path)
+    os.makedirs(f"{path}/snapshot-0000000009/announced_year=2020")  # an executor's leftovers, never committed
+    assert _ids(deal_table.read_deal_table(spark, path)) == ["D1"]
+    deal_table.write_deal_table(deal_table.read_deal_table(spark, path).unionByName(deals(spark, {}, {}).where("deal_id = 'D2'")), path)
+    assert _ids(deal_table.read_deal_table(spark, path)) == ["D1", "D2"]
+
+
+def test_shared_table_serves_new_rows_after_refresh(spark, scratch):
+    path = f"{scratch}/table"
+    deal_table.write_deal_table(deals(spark, {}), path)
+    shared = deal_table.SharedDealTable(spark, path)
+    old = shared.deals
+    assert _ids(old) == ["D1"] and old.is_cached
+    deal_table.write_deal_table(deals(spark, {}, {}), path)
+    assert _ids(shared.refresh()) == ["D1", "D2"] and not old.is_cached
+    shared.release()
+
+
+def test_batches_are_applied_once_and_resume(spark, scratch):
+    path = f"{scratch}/table"
+    base = deals(spark, {}, {})
+    first = feed(spark, {"status": "Pending"}, batch_id=1)
+    second = feed(spark, {"status": "Blocked", "deal_id": "D3"}, batch_id=2)
+    refused = feed(spark, {"status": "Done"}, batch_id=3)
+    batches.publish_accepted_batches(scan_raw_feed(first.unionByName(refused)), path, base)
+    assert [r.batch_id for r in deal_table.applied_batches(spark, path).collect()] == [1]
+    # someone corrects D1 by hand-made rows; a repeated run must not apply batch 1 over it again
+    fixed = deal_table.read_deal_table(spark, path).replace({"Pending": "Unwound"}, subset=["status"])
+    deal_table.write_deal_table(fixed, path, applied=deal_table.applied_batches(spark, path))
+    for _ in range(2):
+        batches.publish_accepted_batches(scan_raw_feed(first.unionByName(second)), path, base)
+    got = {r.deal_id: r.status for r in deal_table.read_deal_table(spark, path).collect()}
+    assert got == {"D1": "Unwound", "D2": "Completed", "D3": "Blocked"}
+    assert sorted(r.batch_id for r in deal_table.applied_batches(spark, path).collect()) == [1, 2]
+
+
+def _write_csv(path, header, *rows, line_end="\r\n"):
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        writer = csv.writer(out, lineterminator=line_end)
+        writer.writerow(header)
+        writer.writerows([row.get(c, "") for c in header] for row in rows)
+
+
+def test_csv_files_with_different_headers_load_as_one_delivery(spark, scratch):
+    # made-up cells with the characters that CSV has to quote
+    awkward = ' Alpha, "Beta"\r\nand\nGamma\\ '
+    folder, table = f"{scratch}/csv files", f"{scratch}/table"
+    os.makedirs(folder)
+    _write_csv(f"{folder}/a.csv", DEAL_FIELDS, raw_row(deal_id="D1", deal_name=awkward), raw_row(deal_id="D2"))
+    _write_csv(f"{folder}/b.csv", ["note", *reversed(DEAL_FIELDS)], raw_row(deal_id="D3", region="Asia", note="x", deal_name=awkward), line_end="\n")
+    assert validation.load_csv_files(spark, folder, table) == 3
+    got = {r.deal_id: r for r in deal_table.read_deal_table(spark, table).collect()}
+    assert sorted(got) == ["D1", "D2", "D3"]
+    assert got["D1"].deal_name == got["D3"].deal_name == awkward and got["D3"].region == "Asia" and got["D3"].status == "Completed"
+
+    _write_csv(f"{folder}/c.csv", DEAL_FIELDS, raw_row(deal_id="D4", status="Done"), raw_row(deal_id="D1"))
+    with pytest.raises(validation.ValidationError) as refused:
+        validation.load_csv_files(spark, folder, table)
+    assert (refused.value.failed_rows, refused.value.total_rows) == (1, 5)
+    assert len(deal_table.read_deal_table(spark, table).collect()) == 3
+
+
+def test_a_load_without_rows_is_refused(spark, scratch):
+    folder, table = f"{scratch}/csv", f"{scratch}/table"
+    os.makedirs(folder)
+    _write_csv(f"{folder}/a.csv", DEAL_FIELDS)
+    deal_table.write_deal_table(deals(spark, {}), table)
+    with pytest.raises(validation.ValidationError, match="no rows"):
+        validation.load_csv_files(spark, folder, table)
+    assert _ids(deal_table.read_deal_table(spark, table)) == ["D1"]

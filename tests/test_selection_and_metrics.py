@@ -1,13 +1,15 @@
-"""Preset semantics, both selection strategies, and the tie rules of the dashboard metrics."""
+"""Preset semantics, broadcast and shuffled, and the tie rules of the dashboard metrics."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from dealscope.operators import metrics, selection
 from dealscope.functions.formatting import format_money, format_share
+from dealscope.schema import PRESET_FACET_LISTS
 from rows import deals, presets
 
 
@@ -54,12 +56,42 @@ def test_preset_semantics(spark):
     assert got == sorted(expected)
 
 
-def test_joined_strategy_equals_broadcast(spark):
-    d, p = _deals(spark), presets(spark, *PRESETS)
-    for conditions in (selection.ALL_CONDITIONS, (selection.YEAR,), (selection.FACETS,), (selection.PARTIES,)):
-        inline = selection.select_deals(d, p, conditions)
-        joined = selection.select_deals(d, p, conditions, broadcast_limit=0)
-        assert _selected(inline) == _selected(joined)
+def _selects(preset, deal, conditions) -> bool:
+    """Whether a preset row selects a deal row, condition by condition."""
+    if selection.YEAR in conditions:
+        year = deal.announced_year
+        if preset.year_from is not None and (year is None or year < preset.year_from):
+            return False
+        if preset.year_to is not None and (year is None or year > preset.year_to):
+            return False
+    if selection.FACETS in conditions:
+        for listed, column in PRESET_FACET_LISTS.items():
+            if preset[listed] is not None and (deal[column] is None or deal[column] not in preset[listed]):
+                return False
+    if selection.PARTIES in conditions and preset.companies:
+        return any(party is not None and party in preset.companies for party in (deal.acquirer, deal.target_or_partner))
+    return True
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_selection_matches_row_by_row_check(spark, broadcast_bytes):
+    odd = deals(
+        spark,
+        {"announced_date": None},
+        {"acquirer": None, "target_or_partner": "Delta Group"},
+        {"acquirer": "Delta Group", "target_or_partner": "Beta Air"},
+        {"acquirer": "Beta Air", "target_or_partner": "Beta Air", "region": None},
+    )
+    d = _deals(spark).unionByName(odd)  # deal ids repeat
+    p = presets(spark, *PRESETS, {"companies": ["Beta Air", "Delta Group", "Beta Air", None], "regions": ["Europe"]})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        for conditions in (selection.ALL_CONDITIONS, (selection.YEAR,), (selection.FACETS,), (selection.PARTIES,)):
+            want = sorted((x.preset_id, y.deal_id) for x in p.collect() for y in d.collect() if _selects(x, y, conditions))
+            assert _selected(selection.select_deals(d, p, conditions)) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_dominant_posture_tie_goes_to_newer(spark):
