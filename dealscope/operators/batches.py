@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.functions.text import canonical_text
+from dealscope.operators.ordering import with_neighbours
 from dealscope.operators.validation import conform, failed_column
 from dealscope.schema import STORED_COLUMNS, STORED_FACTS
 from dealscope.session import checkpoint_root, written
@@ -171,33 +173,72 @@ def conformed_with_arrival(rows: DataFrame) -> DataFrame:
     return conform(passing).join(arrivals, "batch_id")
 
 
-def deal_versions(rows: DataFrame) -> DataFrame:
-    """Per deal_id, its passing feed rows numbered in arrival order, marking those that changed the deal.
+ARRIVAL = ["received_at", "batch_id", "row_index"]
 
-    Versions are numbered over a range-partitioned sort (a deal delivered very
-    often is spread over many tasks), and each version meets its predecessor
-    through an equi-join on (deal_id, version - 1).
-    """
-    from dealscope.operators.ordering import number_within_groups
 
-    facts = F.struct(*[F.col(c) for c in STORED_FACTS])
-    versions = conformed_with_arrival(rows).select("deal_id", "batch_id", "row_index", "received_at", facts.alias("_facts"))
-    numbered = number_within_groups(versions, ["deal_id"], ["received_at", "batch_id", "row_index"], name="version")
-    previous = numbered.select(
-        F.col("deal_id").alias("_p_id"), (F.col("version") + 1).alias("_p_version"), F.col("_facts").alias("_prev")
-    )
-    joined = numbered.join(
-        previous,
-        (F.col("deal_id").eqNullSafe(F.col("_p_id"))) & (F.col("version") == F.col("_p_version")),
-        "left",
-    )
-    return joined.select(
+def deal_versions(rows: DataFrame) -> DataFrame:
+    """Per deal_id, its passing feed rows numbered in arrival order, marking those that changed the deal."""
+    facts = F.struct(*STORED_FACTS).alias("facts")
+    versions = conformed_with_arrival(rows).select("deal_id", *ARRIVAL, facts)
+    return with_neighbours(versions, ["deal_id"], ARRIVAL, ["facts"]).select(
         "deal_id",
-        F.col("version").cast("int").alias("version"),
+        F.col("position").cast("int").alias("version"),
         "batch_id",
         "row_index",
         "received_at",
-        (F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_facts"))).alias("changed"),
+        (~F.col("previous.facts").eqNullSafe(F.col("facts"))).alias("changed"),
+    )
+
+
+def deal_history(rows: DataFrame, book: DataFrame) -> DataFrame:
+    """Every state each deal has had: the stored row first, then each passing feed row that changed it.
+
+    A state holds from its batch's arrival (null: since before the feed) until the next one's.
+    """
+    facts = F.struct(*STORED_FACTS).alias("facts")
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in zip(ARRIVAL, ["timestamp", "bigint", "bigint"])]
+    states = book.select("deal_id", *nothing, facts).unionByName(
+        conformed_with_arrival(rows).select("deal_id", *ARRIVAL, facts)
+    )
+    ordered = with_neighbours(states, ["deal_id"], ARRIVAL, ["facts"])
+    changes = ordered.where(~F.col("previous.facts").eqNullSafe(F.col("facts"))).select(*states.columns)
+    return with_neighbours(changes, ["deal_id"], ARRIVAL, ["received_at"]).select(
+        "deal_id",
+        F.col("position").cast("int").alias("version"),
+        F.col("received_at").alias("valid_from"),
+        F.col("next.received_at").alias("valid_to"),
+        *[F.col(f"facts.{c}").alias(c) for c in STORED_FACTS],
+    )
+
+
+def latest_deals(rows: DataFrame, book: DataFrame) -> DataFrame:
+    """The stored table after every passing feed row: each deal as last delivered, others as stored."""
+    stored = book.select(F.struct(F.lit(None).cast("timestamp"), F.lit(None).cast("bigint"), F.lit(None).cast("bigint")).alias("_at"), *STORED_COLUMNS)
+    delivered = conformed_with_arrival(rows).select(F.struct(*ARRIVAL).alias("_at"), *STORED_COLUMNS)
+    last = F.max_by(F.struct(*STORED_COLUMNS), F.col("_at")).alias("row")
+    return delivered.union(stored).groupBy("deal_id").agg(last).select("row.*")
+
+
+def match_new_deals(new: DataFrame, book: DataFrame, max_days: int = 90) -> DataFrame:
+    """Stored deals that a newly delivered deal probably repeats under another id.
+
+    Both name the same two companies in either order (case and white space aside), have the same type
+    and were announced at most ``max_days`` apart. The join also uses the time slice, so a pair of
+    companies with very many deals is compared within neighbouring slices only.
+    """
+    one, other = canonical_text(F.col("acquirer")), canonical_text(F.col("target_or_partner"))
+    same = [F.least(one, other).alias("_a"), F.greatest(one, other).alias("_b"), F.col("deal_type")]
+    slice_of = F.floor(F.unix_date("announced_date") / (max_days + 1))
+    stored = book.select(
+        *same, slice_of.alias("_slice"), F.col("deal_id").alias("match_id"), F.col("announced_date").alias("_stored_date")
+    )
+    near = F.explode(F.array(slice_of - 1, slice_of, slice_of + 1)).alias("_slice")
+    apart = F.abs(F.datediff("announced_date", "_stored_date"))
+    return (
+        new.select(*same, near, "batch_id", "row_index", "deal_id", "announced_date")
+        .join(stored, ["_a", "_b", "deal_type", "_slice"])
+        .select("batch_id", "row_index", "deal_id", "match_id", apart.alias("days_apart"))
+        .where(F.col("days_apart") <= max_days)
     )
 
 

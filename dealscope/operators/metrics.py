@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.formatting import format_money, format_share, label_or_dash
 from dealscope.functions.ranking import first_by
+from dealscope.operators.selection import select_deals
+from dealscope.schema import STORED_FACTS
 
 # Sums of money are taken as exact decimals (to a millionth of a million) and turned
 # back into doubles, so the total does not depend on partitioning or row order. What
@@ -173,3 +175,27 @@ def posture_readout(selected: DataFrame) -> DataFrame:
 def yearly_kpis(deals: DataFrame) -> DataFrame:
     """The headline metrics per announcement year over the whole table."""
     return kpis_by(deals, ["announced_year"])
+
+
+def selection_changes(new: DataFrame, old: DataFrame, presets: DataFrame) -> DataFrame:
+    """Per preset: deals it selects only in the new table, only in the old one, or in both but revised.
+
+    Only deals that differ between the tables are matched with presets.
+    """
+    both = new.select("deal_id", F.struct(*STORED_FACTS).alias("_new")).join(
+        old.select("deal_id", F.struct(*STORED_FACTS).alias("_old")), "deal_id", "full"
+    )
+    differ = both.where(~F.col("_new").eqNullSafe(F.col("_old")))
+
+    def chosen(side: str) -> DataFrame:
+        deals = differ.where(F.col(side).isNotNull()).select("deal_id", f"{side}.*")
+        return select_deals(deals, presets).select("preset_id", "deal_id", F.lit(side).alias("_side"))
+
+    sides = chosen("_new").unionByName(chosen("_old")).groupBy("preset_id", "deal_id").agg(
+        F.count_if(F.col("_side") == "_new").alias("_in_new"), F.count_if(F.col("_side") == "_old").alias("_in_old")
+    )
+    return sides.groupBy("preset_id").agg(
+        F.count_if(F.col("_in_old") == 0).alias("added"),
+        F.count_if(F.col("_in_new") == 0).alias("removed"),
+        F.count_if((F.col("_in_new") > 0) & (F.col("_in_old") > 0)).alias("revised"),
+    )

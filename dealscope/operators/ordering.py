@@ -113,3 +113,44 @@ def running_total(df: DataFrame, group_cols: list[str], order_cols: list, value:
     same = [F.col("_range") == F.col("_r")] + [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group_cols]
     summed = ranges.withColumn("_own", F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     return summed.join(before, same).select(*df.columns, (F.col("_own") + F.col("_before")).alias(name))
+
+
+def with_neighbours(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str]) -> DataFrame:
+    """Adds ``position`` (1, 2, 3 ... within the group) and ``previous`` and ``next``: structs of
+    ``value_cols`` of the rows before and after, null at the ends.
+
+    The order is ascending and total, and group columns are never null. Rows are range-partitioned on (group, order), so a group may hold
+    most rows. Only a group that runs on into another range needs anything from outside its range, and
+    there are fewer such groups than ranges: their edges make a table that small.
+    """
+    ranges = written(
+        df.repartitionByRange(*group_cols, *order_cols).withColumn("_range", F.spark_partition_id()), "ranges"
+    )
+    value, order = F.struct(*value_cols), F.struct(*order_cols)
+    inside = Window.partitionBy("_range", *group_cols).orderBy(*order_cols)
+    split = ranges.groupBy(*group_cols).agg(F.countDistinct("_range").alias("_n")).where("_n > 1").drop("_n")
+    across = Window.partitionBy(*group_cols).orderBy("_range")
+    edges = (
+        ranges.join(split, group_cols, "left_semi")
+        .groupBy("_range", *group_cols)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min_by(value, order).alias("_head"), F.max_by(value, order).alias("_tail"))
+        .select(
+            "_range",
+            *group_cols,
+            F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+            F.lag("_tail").over(across).alias("_tail"),
+            F.lead("_head").over(across).alias("_head"),
+        )
+    )
+    numbered = ranges.select(
+        "*",
+        F.row_number().over(inside).alias("_row"),
+        F.lag(value).over(inside).alias("_lag"),
+        F.lead(value).over(inside).alias("_lead"),
+    )
+    return numbered.join(edges, ["_range", *group_cols], "left").select(
+        *df.columns,
+        (F.col("_row") + F.coalesce("_before", F.lit(0))).alias("position"),
+        F.coalesce("_lag", "_tail").alias("previous"),
+        F.coalesce("_lead", "_head").alias("next"),
+    )

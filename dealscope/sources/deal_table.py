@@ -139,9 +139,10 @@ class SharedDealTable:
         self._spark, self._path = spark, path
         self.deals = read_deal_table(spark, path).persist()
 
-    def refresh(self) -> DataFrame:
-        """Releases the loaded copy and loads what the table holds now."""
+    def refresh(self, path: str | None = None) -> DataFrame:
+        """Releases the loaded copy and loads what the table holds now; ``path`` names its new place if it moved."""
         self.release()
+        self._path = path or self._path
         self.deals = read_deal_table(self._spark, self._path).persist()
         return self.deals
 
