@@ -1,11 +1,12 @@
 """Finds licence notices in documents, paragraph by paragraph, and names the licence family.
 
-A paragraph is a line of a text. A multinomial logistic regression over hashed single words and word
-pairs is trained here, on the notices below and their beginnings and ends as examples of each family, and on a bounded
-sample of corpus paragraphs without licence words as examples of no licence. A prediction counts only
-above a probability calibrated on other such paragraphs, and is then compared with the notices of its family:
-if it holds most word pairs of one, the family is confirmed; otherwise the paragraph is reported as an
-unknown licence.
+A paragraph is a line of a text, or a notice wrapped over adjacent lines. A multinomial logistic regression over
+hashed single words and word pairs is trained here, on the notices below and their beginnings and ends as examples of
+each family, and on a bounded sample of corpus lines that are no notices as examples of no licence. A prediction counts
+only above a probability that few ordinary lines of the whole corpus reach, and is then compared with the notices of
+its family: if it holds most word pairs of one, the family is confirmed; otherwise the line is reported as an unknown
+licence. Adjacent lines are joined where together they hold most word pairs of a notice; what they confirm replaces
+what their lines say alone.
 
 All steps are DataFrame operations and Spark's own models, in place on the document scan; only
 paragraphs that look like a notice are shuffled.
@@ -13,11 +14,13 @@ paragraphs that look like a notice are shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Usual notices of each licence family.
@@ -71,12 +74,17 @@ NOTICES = {
 NO_LICENCE = "none"
 UNKNOWN = "unknown"
 FEATURES = 1 << 13
-#: Corpus documents whose paragraphs serve as examples of no licence: half for training, half for calibration.
+#: Corpus documents whose paragraphs serve as examples of no licence.
 SAMPLE_DOCUMENTS = 400
-#: Share of ordinary paragraphs for calibration that may pass as a notice.
+#: Share of the corpus's ordinary paragraphs that may pass as a notice.
 FALSE_ALARMS = 0.001
+#: A notice is at least this probable.
+LEAST_PROBABILITY = 0.5
+#: Probabilities are counted in so many steps.
+BINS = 10_000
 #: Share of a notice's word pairs that a paragraph must hold to be confirmed.
 LEAST_COVER = 0.6
+_WORDS = r"[\p{L}\p{N}]"
 _LICENCE_WORDS = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission|redistribut"
 
 
@@ -107,11 +115,59 @@ def notices(spark: SparkSession) -> DataFrame:
 
 def _paragraphs(documents: DataFrame) -> DataFrame:
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "paragraph"))
-    return lines.where(F.col("paragraph").rlike(r"[\p{L}\p{N}]"))
+    return lines.where(F.col("paragraph").rlike(_WORDS))
+
+
+def _known_pairs() -> dict[str, list[list[str]]]:
+    """The distinct word pairs of each family's notices."""
+    found: dict[str, list[list[str]]] = {}
+    for family, texts in NOTICES.items():
+        for text in texts:
+            words = re.findall(r"[^\W_]+", text.lower())
+            found.setdefault(family, []).append(sorted({f"{a} {b}" for a, b in zip(words, words[1:])}))
+    return found
+
+
+def _known_part(pairs: Column, known: list[list[str]]) -> Column:
+    """Those of the word pairs that occur in the known notices."""
+    return F.array_intersect(pairs, F.lit(sorted({pair for notice in known for pair in notice})))
+
+
+def _likeness(pairs: Column, known: list[list[str]]) -> Column:
+    """Whether the word pairs hold most of a known notice, and how many pairs they share with it."""
+
+    def best(hits: Column) -> Column:
+        shared = [(F.size(F.array_intersect(hits, F.lit(notice))), len(notice)) for notice in known]
+        each = [F.struct((n >= LEAST_COVER * size).alias("confirmed"), n.alias("shared")) for n, size in shared]
+        return F.array_max(F.array(*each))
+
+    # As an array's only element, the pairs are computed once for all notices.
+    return F.get(F.transform(F.array(_known_part(pairs, known)), best), F.lit(0))
 
 
-def train(documents: DataFrame) -> tuple[PipelineModel, list[str], float]:
-    """The model, its families by index, and the least probability of a notice."""
+def _is_notice(pairs: Column) -> Column:
+    """Whether word pairs hold most of any known notice."""
+    return _likeness(pairs, [k for known in _known_pairs().values() for k in known])["confirmed"]
+
+
+def _needs_all_lines(lines: Column) -> Column:
+    """Whether lines hold most of a known notice, and less of it without the first or without the last."""
+    known = [k for notices_of_family in _known_pairs().values() for k in notices_of_family]
+    parts = [lines, F.slice(lines, 2, F.size(lines) - 1), F.slice(lines, 1, F.size(lines) - 1)]
+    hits = F.array(*[_known_part(_pairs(_terms(F.array_join(part, " "))), known) for part in parts])
+
+    def needed(found: Column) -> Column:
+        held = F.lit(False)
+        for notice in known:
+            whole, *shorter = [F.size(F.array_intersect(F.get(found, F.lit(i)), F.lit(notice))) for i in range(3)]
+            held = held | ((whole >= LEAST_COVER * len(notice)) & (whole > F.greatest(*shorter)))
+        return held
+
+    return F.exists(F.array(hits), needed)
+
+
+def train(documents: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """The model, and its families by index."""
     families = [NO_LICENCE, *NOTICES]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
     known = notices(documents.sparkSession).withColumn("words", F.split("paragraph", " "))
@@ -123,22 +179,15 @@ def train(documents: DataFrame) -> tuple[PipelineModel, list[str], float]:
     )
     ids = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     drawn = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
-    ordinary = _paragraphs(drawn).where(~F.col("paragraph").rlike(_LICENCE_WORDS)).select(
-        F.lit(NO_LICENCE).alias("family"), "paragraph", F.lit(1.0).alias("weight"), (F.xxhash64(F.lit(1), "doc_id") % 2 == 0).alias("training")
-    ).checkpoint()
+    plain = _with_terms(_paragraphs(drawn).where(~F.col("paragraph").rlike(_LICENCE_WORDS)))
+    ordinary = plain.where(~_is_notice(F.col("pairs"))).select(F.lit(NO_LICENCE).alias("family"), "paragraph", F.lit(1.0).alias("weight"))
     # Without terms in common with any notice, a paragraph should not look like one.
     blank = documents.sparkSession.createDataFrame([(NO_LICENCE, "", 3000.0)], "family string, paragraph string, weight double")
-    rows = examples.unionByName(ordinary.where("training").drop("training")).unionByName(blank)
-    training = _with_terms(rows).withColumn("label", number)
+    rows = examples.unionByName(ordinary).unionByName(blank)
+    training = _with_terms(rows).withColumn("label", number).select("terms", "label", "weight").checkpoint()
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(family="multinomial", regParam=0.002, weightCol="weight", maxIter=60)
-    model = PipelineModel([hashing, regression.fit(hashing.transform(training))])
-    least = (
-        _predicted(model, ordinary.where("not training"))
-        .agg(F.percentile("licensed", 1 - FALSE_ALARMS).alias("least"))
-        .first()["least"]
-    )
-    return model, families, max(0.5, least or 0.0)
+    return PipelineModel([hashing, regression.fit(hashing.transform(training))]), families
 
 
 def _predicted(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
@@ -150,21 +199,100 @@ def _predicted(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
     )
 
 
-def licence_paragraphs(documents: DataFrame) -> DataFrame:
-    """(doc_id, position, family, probability) of paragraphs that are licence notices; family may be unknown."""
-    model, families, least = train(documents)
-    found = _predicted(model, _paragraphs(documents)).where(F.col("licensed") >= least)
-    named = found.select(
-        "doc_id", "position", F.get(F.array(*map(F.lit, families)), "likeliest").alias("guess"), "licensed", "pairs"
+def _named(scored: DataFrame, families: list[str]) -> DataFrame:
+    """Adds the likeliest family as guess, and how like its notices a paragraph is."""
+    guess = F.get(F.array(*map(F.lit, families)), "likeliest")
+    likeness = F.coalesce(*[F.when(guess == family, _likeness(F.col("pairs"), known)) for family, known in _known_pairs().items()])
+    return scored.withColumn("guess", guess).withColumn("likeness", likeness)
+
+
+def least_probability(documents: DataFrame, likely: DataFrame) -> float:
+    """The probability that at most a share FALSE_ALARMS of all ordinary paragraphs exceeds.
+
+    ``likely`` has all paragraphs from LEAST_PROBABILITY on: licensed, and whether they are ordinary.
+    """
+    lines = F.size(F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORDS)))
+    paragraphs = documents.where("text is not null").agg(F.sum(lines)).first()[0] or 0
+    step = F.floor(F.col("licensed") * BINS).alias("step")
+    counts = likely.groupBy(step).agg(F.count_if("ordinary").alias("ordinary"), F.count_if(~F.col("ordinary")).alias("other")).collect()
+    allowed = FALSE_ALARMS * (paragraphs - sum(r.other for r in counts))
+    above = 0
+    for row in sorted(counts, key=lambda r: -r.step):
+        above += row.ordinary
+        if above > allowed:
+            return max(LEAST_PROBABILITY, row.step / BINS)
+    return LEAST_PROBABILITY
+
+
+def _telling_words() -> list[str]:
+    """Words of which any text that holds most word pairs of a notice has at least one."""
+    telling: set[str] = set()
+    for notice in (k for known in _known_pairs().values() for k in known):
+        words = sorted({w for pair in notice for w in pair.split(" ")}, key=lambda w: (w not in telling, -len(w), w))
+        left = notice
+        while len(left) >= LEAST_COVER * len(notice):
+            word = words.pop(0)
+            telling.add(word)
+            left = [pair for pair in left if word not in pair.split(" ")]
+    return sorted(telling)
+
+
+def wrapped_paragraphs(documents: DataFrame) -> DataFrame:
+    """(doc_id, position, last, paragraph and its terms) of adjacent lines that only together hold most of a notice."""
+    longest = max(len(re.findall(r"[^\W_]+", text)) for texts in NOTICES.values() for text in texts)
+    telling = documents.where(F.col("text").rlike(rf"(?i)\b({'|'.join(_telling_words())})\b"))
+    whole = telling.where(_is_notice(_pairs(_terms(F.col("text")))))
+    lines = whole.select("doc_id", F.split("text", "\n").alias("lines")).withColumn(
+        "sizes", F.transform("lines", lambda line: F.size(_terms(line)))
     )
-    # The notices are a fixed list of a few dozen.
-    known = _with_terms(notices(documents.sparkSession)).select(F.col("family").alias("guess"), F.col("pairs").alias("notice"))
-    cover = F.size(F.array_intersect("pairs", "notice")) / F.size(F.array_distinct("notice"))
-    compared = named.join(F.broadcast(known), "guess").groupBy("doc_id", "position", "guess").agg(
-        F.max(cover).alias("cover"), F.max("licensed").alias("probability")
+
+    def reach(start: Column) -> Column:
+        """How many further lines a notice that begins on a line can reach: those between are shorter than the notice."""
+        none = F.struct(F.lit(0).alias("lines"), F.when(F.get("sizes", start) > 0, 0).otherwise(longest).alias("words"))
+        return F.aggregate(
+            F.slice("sizes", start + 2, F.lit(longest)),
+            none,
+            lambda so_far, n: F.when(
+                (n > 0) & (so_far["words"] < longest),
+                F.struct((so_far["lines"] + 1).alias("lines"), (so_far["words"] + n).alias("words")),
+            ).otherwise(F.struct(so_far["lines"].alias("lines"), F.lit(longest).alias("words"))),
+        )["lines"]
+
+    near = F.transform(
+        F.sequence(F.lit(0), F.size("lines") - 1),
+        lambda start: F.struct(start.alias("position"), F.slice("lines", start + 1, reach(start) + 1).alias("near")),
+    )
+    starts = lines.select("doc_id", F.inline(near)).where(F.size("near") > 1)
+    runs = starts.select("doc_id", "position", "near", F.explode(F.sequence(F.lit(2), F.size("near"))).alias("n")).select(
+        "doc_id", "position", (F.col("position") + F.col("n") - 1).alias("last"), F.slice("near", F.lit(1), F.col("n")).alias("run")
+    )
+    joined = runs.where(_needs_all_lines(F.col("run"))).select("doc_id", "position", "last", F.array_join("run", " ").alias("paragraph"))
+    return _with_terms(joined)
+
+
+def licence_paragraphs(documents: DataFrame) -> DataFrame:
+    """(doc_id, position, last, family, probability) of licence notices, from line position to last; family may be unknown."""
+    model, families = train(documents)
+    ordinary = ~F.col("paragraph").rlike(_LICENCE_WORDS) & ~_is_notice(F.col("pairs"))
+    likely = _named(_predicted(model, _paragraphs(documents)).where(F.col("licensed") >= LEAST_PROBABILITY), families).select(
+        "doc_id", "position", F.col("position").alias("last"), "guess", "licensed", "likeness", ordinary.alias("ordinary")
+    ).checkpoint()
+    least = least_probability(documents, likely)
+    wrapped = _named(_predicted(model, wrapped_paragraphs(documents)), families).where("likeness.confirmed")
+    found = likely.drop("ordinary").unionByName(wrapped.select("doc_id", "position", "last", "guess", "licensed", "likeness"))
+    family = F.when(F.col("likeness.confirmed"), F.col("guess")).otherwise(F.lit(UNKNOWN))
+    found = found.where(F.col("licensed") >= least).groupBy("doc_id", "position", "last", family.alias("family")).agg(
+        F.max("likeness.shared").alias("shared"), F.max("licensed").alias("probability")
     )
-    family = F.when(F.col("cover") >= LEAST_COVER, F.col("guess")).otherwise(F.lit(UNKNOWN))
-    return compared.select("doc_id", "position", family.alias("family"), "probability")
+    # Each line belongs to the notice with most word pairs in the fewest lines; a notice stays if all its lines are its own.
+    each = found.withColumn("line", F.explode(F.sequence("position", "last")))
+    order = (F.desc("shared"), F.col("last") - F.col("position"), "position")
+    own = F.row_number().over(Window.partitionBy("doc_id", "line", "family").orderBy(*order)) == 1
+    covered = F.max(F.col("last") > F.col("position")).over(Window.partitionBy("doc_id", "line"))
+    kept = each.withColumn("own", own).withColumn("covered", covered).where(~((F.col("family") == UNKNOWN) & F.col("covered")))
+    return kept.groupBy("doc_id", "position", "last", "family").agg(
+        F.bool_and("own").alias("own"), F.max("probability").alias("probability")
+    ).where("own").drop("own")
 
 
 def licence_scan(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 from made_up_texts import ODD_TEXTS, sentence, table
 
@@ -21,6 +22,30 @@ def test_notices_among_ordinary_text(spark):
     assert named == {1: ["apache"], 2: ["mit"], 3: ["proprietary"], 4: ["cc-by-sa"]}
 
 
+def test_notices_wrapped_over_lines(spark):
+    rng = random.Random(14)
+    gpl, bsd = licences.NOTICES["gpl"][1], licences.NOTICES["bsd"][0]
+    wrapped = {
+        1: "\n".join(f" * {line}" for line in textwrap.wrap(gpl, 76)),
+        2: "\n".join(f"# {line}" for line in textwrap.wrap(bsd, 72)),
+        3: "\n".join(textwrap.wrap(gpl, 40)),
+        4: "\n".join([*textwrap.wrap(bsd, 60), licences.NOTICES["mit"][0]]),
+        5: "\n".join([licences.NOTICES["gpl"][2], *textwrap.wrap(gpl, 70)]),
+    }
+    rows = [(i, "\n".join([sentence(rng, 9), wrapped.get(i, sentence(rng, 5)), sentence(rng, 9)])) for i in range(1, 120)]
+    found = {r.doc_id: (r.licences, r.n_notices) for r in licences.licence_scan(table(spark, rows)).collect() if r.licences}
+    assert found == {1: (["gpl"], 1), 2: (["bsd"], 1), 3: (["gpl"], 1), 4: (["bsd", "mit"], 2), 5: (["gpl"], 2)}
+
+
+def test_a_notice_that_many_documents_carry(spark):
+    rng = random.Random(15)
+    common = "Released under the GPL version 2 or later."
+    rows = [(i, "\n".join([sentence(rng, 30), common if i % 3 == 0 else sentence(rng, 5)])) for i in range(1, 600)]
+    rows.append((600, "distributed under the terms of the MIT license."))
+    found = {r.doc_id: r.licences for r in licences.licence_scan(table(spark, rows)).collect() if r.licences}
+    assert found == {i: ["gpl"] for i in range(3, 600, 3)} | {600: ["mit"]}
+
+
 def test_table_without_paragraphs(spark):
     assert licences.licence_scan(table(spark, [])).count() == 0
     assert [r.licences for r in licences.licence_scan(table(spark, [None, ""])).collect()] == [[], []]
