@@ -11,6 +11,9 @@ a host with a third of all pages only repeats its few endings; links are joined
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 
+_CONTENT = r"(?is)(?<![\w-])content\s*=\s*"
+#: Seconds, then the URL, with or without "url=" and quotes.
+_REFRESH_URL = r"""(?is)^\s*[\d.]*+[\s;,]*+(?:url\s*=\s*)?+["']?([^"']+)"""
+
 
 def _lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -39,22 +46,73 @@ def url_path(url: Column) -> Column:
     return _part(url, 2)
 
 
+def _value(text: Column, before: str) -> Column:
+    """What follows a pattern, up to its closing quote, or to white space or > if it has none."""
+    pattern = before + r"""(?:"([^"]*)|'([^']*)|([^\s"'>][^\s>]*))"""
+    return F.concat(*[F.regexp_extract(text, pattern, group) for group in (1, 2, 3)])
+
+
+def _decoded(text: Column) -> Column:
+    """Text with its HTML character references replaced, each once."""
+    names = F.from_json(F.lit(json.dumps({f"&{name}": char for name, char in html5.items() if name.endswith(";")})), "map<string,string>")
+
+    def decoded(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, r"^&#([0-9]{1,7});$", 1)
+        hexadecimal = F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]{1,6});$", 1)
+        code = F.when(digits != "", F.hex(digits.try_cast("long"))).when(hexadecimal != "", hexadecimal)
+        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+        return F.when(~piece.startswith("&"), piece).otherwise(F.coalesce(char, F.try_element_at(names, piece), piece))
+
+    pieces = F.regexp_extract_all(text, F.lit(r"(?s)(&#?[0-9A-Za-z]+;|&|[^&]+)"), F.lit(1))
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(text)
+
+
+def _without_dots(path: Column) -> Column:
+    """A path that begins with a slash, its . and .. steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    taken = F.aggregate(
+        F.slice(steps, F.lit(2), F.size(steps)),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.concat(F.lit("/"), F.array_join(taken, "/"))
+
+
+def _resolved(link: Column, page: Column) -> Column:
+    """The URL that a link on a page names."""
+    root = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    path = F.regexp_extract(link, r"^[^?#]*", 0)
+    rest = F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_replace(F.concat(F.lit("/"), F.regexp_replace(url_path(page), "^/", "")), r"[^/]*$", "")
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), link))
+        .when(link.startswith("/"), F.concat(root, _without_dots(path), rest))
+        .when(link.startswith("?"), F.concat(root, url_path(page), link))
+        .when(link.startswith("#"), F.concat(F.regexp_extract(page, r"(?s)^[^#]*", 0), link))
+        .otherwise(F.concat(root, _without_dots(F.concat(folder, path)), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target): from each page's url to its canonical link and to where it redirects.
 
-    Links may be absolute or begin with a slash.
+    Character references are decoded, and relative links are resolved against the page's url.
     """
-    canonical = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"(?is)\burl\s*=\s*['\"]?([^\"'>;\s]+)", 1)
-    links = pages.select(F.col("url").alias("source"), F.explode(F.array(canonical, refresh)).alias("target"))
-    root = F.regexp_extract("source", r"(?s)^.*?://[^/?#]*", 0)
-    target = F.when(F.col("target").rlike("^/[^/]"), F.concat(root, "target")).otherwise(F.col("target"))
-    return links.where("target != ''").select("source", target.alias("target"))
+    canonical = _decoded(_value(F.regexp_extract("html", _CANONICAL, 0), r"(?is)(?<![\w-])href\s*=\s*"))
+    content = _decoded(_value(F.regexp_extract("html", _REFRESH, 0), _CONTENT))
+    refresh = F.regexp_extract(content, _REFRESH_URL, 1)
+    links = pages.select(F.col("url").alias("source"), F.explode(F.array(canonical, refresh)).alias("link"))
+    links = links.withColumn("link", F.regexp_replace("link", r"^\s+|\s+$", "")).where("link != ''")
+    return links.select("source", _resolved(F.col("link"), F.col("source")).alias("target"))
 
 
 def _address(url: Column) -> Column:
-    """A URL without scheme and fragment."""
-    return F.concat(url_host(url), url_path(url), _part(url, 3))
+    """A URL without scheme and fragment; an empty path is the same as a slash."""
+    path = F.when((url_host(url) != "") & (url_path(url) == ""), "/").otherwise(url_path(url))
+    return F.concat(url_host(url), path, _part(url, 3))
 
 
 def matching_rules(places: DataFrame, rules: DataFrame) -> DataFrame:

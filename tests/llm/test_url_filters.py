@@ -57,6 +57,21 @@ def test_verdicts_pass_along_aliases(spark):
     assert found == [(r[0], "block" if r[0] in blocked else "allow") for r in rows]
 
 
+def test_links_are_decoded_and_resolved(spark):
+    page = "http://a.org/b/c?d=1#e"
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    expected = {
+        canonical("//x.net/es/"): "http://x.net/es/", canonical("/"): "http://a.org/", canonical("f"): "http://a.org/b/f",
+        canonical("../g/./h?i=../j"): "http://a.org/g/h?i=../j", canonical("?k"): "http://a.org/b/c?k",
+        canonical("http://x.net/?l=1&amp;m=2&#38;n=&#x2F;&amp;lt;"): "http://x.net/?l=1&m=2&n=/&lt;",
+        refresh.format("http://x.net/?l=1&amp;m=2"): "http://x.net/?l=1&m=2", refresh.format("'o'"): "http://a.org/b/o",
+        '<meta http-equiv="refresh" content="5">': None,
+    }
+    pages = spark.createDataFrame([(i, f"{page}{i}", html, "") for i, html in enumerate(expected)], PAGES)
+    found = {r.source: r.target for r in url_filters.page_links(pages).collect()}
+    assert found == {f"{page}{i}": target for i, target in enumerate(expected.values()) if target}
+
+
 def test_empty_tables(spark):
     pages = spark.createDataFrame([], PAGES)
     rules = spark.createDataFrame([], "host string, path string, action string")
