@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm import (
+    centroid_clustering,
     decontamination,
     licences,
     line_dedup,
@@ -14,7 +15,9 @@ from dealscope.llm import (
     quality_classifier,
     quality_rules,
     repeated_passages,
+    token_counts,
     url_filters,
+    vector_codes,
 )
 from dealscope.sources.tables import table_path
 
@@ -84,3 +87,18 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     return url_filters.url_verdicts(pages, rules, url_filters.page_links(pages))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding vector, its short code from learned codebooks and the error of that code."""
+    return vector_codes.vector_codes(table(spark, tables_dir, "embeddings"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding vector, its cluster and its distance from the cluster's centroid."""
+    return centroid_clustering.vector_clusters(table(spark, tables_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its size in tokens and whether it exceeds the limit of a short context."""
+    return token_counts.token_counts(table(spark, tables_dir, "documents"), token_counts.default_tokenizer())
