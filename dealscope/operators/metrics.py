@@ -6,6 +6,8 @@ small partial row per task, never one task holding the group. Arg-max choices
 ("most frequent area", "dominant posture") are two-level aggregates: counts per
 (group, value) first, then a ``min`` over a (-count, -newest date, value) struct per
 group, which is deterministic on ties and also runs partial/final.
+
+The metrics read deals or cells of deals (``dealscope.operators.cells``) alike.
 """
 
 from __future__ import annotations
@@ -15,22 +17,10 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.formatting import format_money, format_share, label_or_dash
 from dealscope.functions.ranking import first_by
+from dealscope.operators.cells import as_cells, money_parts
 from dealscope.operators.selection import select_deals
 from dealscope.schema import STORED_FACTS
 
-# Sums of money are taken as exact decimals (to a millionth of a million) and turned
-# back into doubles, so the total does not depend on partitioning or row order. What
-# such a decimal cannot hold, from very large or very small values, is summed as doubles.
-MONEY = "decimal(28,6)"
-_LARGEST_EXACT = 1e15
-
-
-def money_parts(value: Column) -> tuple[Column, Column]:
-    """A double as a decimal, and what the decimal leaves out (0 for ordinary values)."""
-    exact = F.when(F.abs(value) < _LARGEST_EXACT, value.cast(MONEY))
-    return exact, value - F.coalesce(exact.cast("double"), F.lit(0.0))
-
-
 def exact_sum(value: Column) -> Column:
     """Sum of a double column, order-independent for ordinary values (null when no row contributes)."""
     exact, rest = money_parts(value)
@@ -53,9 +43,7 @@ def _tie_key_of(count: Column, newest: Column, value: Column) -> list[Column]:
 
 def counted_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Deals per (keys, value) with the newest announced_date of each pair."""
-    return df.groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias("_n"), F.max("announced_date").alias("_newest")
-    )
+    return as_cells(df).groupBy(*keys, value).agg(F.sum("deals").alias("_n"), F.max("newest").alias("_newest"))
 
 
 def dominant_value(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
@@ -72,13 +60,12 @@ def kpis_by(deals: DataFrame, keys: list[str]) -> DataFrame:
 
     One scan: per (group, area) partial measures, then one aggregate per group.
     """
-    exact, rest = money_parts(F.when(F.col("deal_value_disclosed"), F.col("deal_value_usd_m")))
-    per_area = deals.groupBy(*keys, "capability_area").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("announced_date").alias("_newest"),
-        F.sum(exact).alias("_value"),
-        F.sum(rest).alias("_rest"),
-        F.count_if(F.col("build_buy_partner") == F.lit("Partner")).alias("_partner"),
+    per_area = as_cells(deals).groupBy(*keys, "capability_area").agg(
+        F.sum("deals").alias("_n"),
+        F.max("newest").alias("_newest"),
+        F.sum("value").alias("_value"),
+        F.sum("rest").alias("_rest"),
+        F.sum(F.when(F.col("build_buy_partner") == F.lit("Partner"), F.col("deals")).otherwise(0)).alias("_partner"),
     )
     return per_area.groupBy(*keys).agg(
         F.sum("_n").alias("deal_count"),
@@ -130,26 +117,28 @@ def count_by_capability(selected: DataFrame) -> DataFrame:
     The numbering window runs over the aggregated rows, one per distinct area of a
     preset, so its groups are as large as the number of area spellings.
     """
-    counts = selected.groupBy("preset_id", "capability_area").agg(F.count(F.lit(1)).alias("deal_count"))
+    counts = as_cells(selected).groupBy("preset_id", "capability_area").agg(F.sum("deals").alias("deal_count"))
     order = Window.partitionBy("preset_id").orderBy(F.col("deal_count").asc(), F.col("capability_area").asc())
     return counts.withColumn("position", F.row_number().over(order).cast("int"))
 
 
 def posture_mix(selected: DataFrame) -> DataFrame:
     """Deals per observed (preset, area, posture)."""
-    return selected.groupBy("preset_id", "capability_area", "build_buy_partner").agg(
-        F.count(F.lit(1)).alias("count")
+    return as_cells(selected).groupBy("preset_id", "capability_area", "build_buy_partner").agg(
+        F.sum("deals").alias("count")
     )
 
 
 def volume_by_year_type(selected: DataFrame) -> DataFrame:
     """Deals per observed (preset, year, deal type)."""
-    return selected.groupBy("preset_id", "announced_year", "deal_type").agg(F.count(F.lit(1)).alias("count"))
+    return as_cells(selected).groupBy("preset_id", "announced_year", "deal_type").agg(F.sum("deals").alias("count"))
 
 
-def value_by_region(disclosed: DataFrame) -> DataFrame:
+def value_by_region(selected: DataFrame) -> DataFrame:
     """Sum of disclosed values per (preset, region); regions without a disclosed deal are absent."""
-    return disclosed.groupBy("preset_id", "region").agg(exact_sum(F.col("deal_value_usd_m")).alias("deal_value_usd_m"))
+    disclosed = as_cells(selected).where(F.col("disclosed_deals") > 0)
+    total = F.coalesce(F.sum("value").cast("double"), F.lit(0.0)) + F.sum("rest")
+    return disclosed.groupBy("preset_id", "region").agg(total.alias("deal_value_usd_m"))
 
 
 def dominant_posture(selected: DataFrame) -> DataFrame:

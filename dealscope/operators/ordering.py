@@ -8,6 +8,8 @@ keep a bounded candidate set per hash bucket before the final ranking.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,35 @@ def number_within_groups(
     return joined.select(*df.columns, position)
 
 
+def number_selections(
+    df: DataFrame, order_cols: list, select: Callable[[DataFrame], DataFrame], selection_col: str, name: str = "position"
+) -> DataFrame:
+    """The rows that each of many overlapping selections takes, numbered 1, 2, 3 ... within it in one common order.
+
+    ``select`` gets the rows with a column ``_row`` and returns one row per selection and row it takes,
+    with both ``selection_col`` and ``_row``. The rows are sorted once for all selections. A row's place
+    in a selection follows from its place among the selected rows of its range and from the counts of
+    earlier ranges; for this only row numbers are exchanged, not the other columns.
+    """
+    order = [_as_column(o) for o in order_cols]
+    ordered = written(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()),
+        "ordered",
+    )
+    taken = select(ordered).select(selection_col, "_row", F.shiftright("_row", _LOCAL_BITS).alias("_range"))
+    inside = Window.partitionBy(selection_col, "_range").orderBy("_row")
+    earlier = Window.partitionBy("_of").orderBy("_after").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        taken.groupBy(F.col(selection_col).alias("_of"), F.col("_range").alias("_after"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_of", "_after", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    )
+    same = F.col(selection_col).eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_after"))
+    places = taken.withColumn("_place", F.row_number().over(inside)).join(before, same)
+    numbered = places.select(selection_col, "_row", (F.col("_before") + F.col("_place")).alias(name))
+    return numbered.join(ordered, "_row").select(selection_col, name, *df.columns)
+
+
 def top_k_within_groups(
     df: DataFrame,
     group_cols: list[str],

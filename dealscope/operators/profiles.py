@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.text import canonical_text
-from dealscope.operators.metrics import MONEY, dominant_value, exact_sum, money_parts
+from dealscope.operators.cells import MONEY, money_parts
+from dealscope.operators.metrics import dominant_value, exact_sum
 from dealscope.operators.ordering import top_k_within_groups
 from dealscope.schema import FACETS, STORED_FACTS
 from dealscope.functions.ranking import first_by, newest_first

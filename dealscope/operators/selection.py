@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.operators.ordering import number_selections
 from dealscope.schema import PRESET_FACET_LISTS
 
 YEAR, FACETS, PARTIES = "year", "facets", "parties"
@@ -67,21 +68,24 @@ def _preset_entries(conditions) -> Column:
     return entries
 
 
-def _deal_entries(conditions) -> Column:
+def _deal_entries(conditions, by_company: bool) -> Column:
     """The (kind, value) pairs one deal is looked up under."""
-    entries = [_entry("any", F.lit(""))]
-    if FACETS in conditions:
+    entries = [] if by_company else [_entry("any", F.lit(""))]
+    if FACETS in conditions and not by_company:
         entries += [_entry(PRESET_FACET_LISTS[c], F.col(PRESET_FACET_LISTS[c])) for c in _ENTRY_LISTS]
     if PARTIES in conditions:
         entries += [_entry("company", F.col("acquirer")), _entry("company", F.col("target_or_partner"), repeat=True)]
     return F.array(*entries)
 
 
-def select_deals(deals: DataFrame, presets: DataFrame, conditions=ALL_CONDITIONS) -> DataFrame:
-    """``deals`` with a ``preset_id`` column: one row per (preset, deal it selects)."""
+def select_deals(deals: DataFrame, presets: DataFrame, conditions=ALL_CONDITIONS, by_company: bool = False) -> DataFrame:
+    """``deals`` with a ``preset_id`` column: one row per (preset, deal it selects).
+
+    ``by_company`` says that every preset lists companies, so that deals are looked up by their parties only.
+    """
     needed = ["preset_id", "year_from", "year_to", *PRESET_FACET_LISTS, "companies"]
     entered = presets.select(*needed, F.inline(_preset_entries(conditions))).drop("_second")
-    looked_up = deals.select("*", F.inline(_deal_entries(conditions)))
+    looked_up = deals.select("*", F.inline(_deal_entries(conditions, by_company)))
     chosen = looked_up.join(entered, ["_kind", "_value"]).where(_preset_condition(conditions))
     if PARTIES in conditions:  # a deal whose two parties are both listed is selected once
         found_before = F.coalesce(F.array_contains("companies", F.col("acquirer")), F.lit(False))
@@ -180,16 +184,18 @@ DEAL_LOG_COLUMNS = [
 
 
 def deal_log(deals: DataFrame, presets: DataFrame) -> DataFrame:
-    """Per preset, the display columns of its deals numbered newest first (ties: deal_id)."""
-    from dealscope.operators.ordering import number_within_groups
+    """Per preset, the display columns of its deals numbered newest first (ties: deal_id).
 
+    All deals are sorted once, and every preset's deals are numbered along this one order.
+    """
     shown = deals.select(
         *[c for c in DEAL_LOG_COLUMNS if c != "deal_value_usd_m_disclosed"],
         F.col("deal_value_usd_m").alias("deal_value_usd_m_disclosed"),
         "announced_year",
     )
-    selected = select_deals(shown, presets).drop("announced_year")
-    numbered = number_within_groups(
-        selected, ["preset_id"], [F.col("announced_date").desc(), F.col("deal_id").asc()]
-    )
-    return numbered.select("preset_id", F.col("position").cast("long"), *DEAL_LOG_COLUMNS)
+    return number_selections(
+        shown,
+        [F.col("announced_date").desc(), F.col("deal_id").asc()],
+        lambda ordered: select_deals(ordered.drop("deal_name", "deal_value_usd_m_disclosed", "status"), presets),
+        "preset_id",
+    ).select("preset_id", "position", *DEAL_LOG_COLUMNS)

@@ -11,9 +11,8 @@ views of the same names); tests compare the jobs against them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dealscope.operators import metrics, selection
+from dealscope.operators import cells, metrics, selection
 from dealscope.operators.profiles import company_list as _company_list
 from dealscope.operators.profiles import facet_values as _facet_values
 from dealscope.operators.profiles import year_bounds as _year_bounds
@@ -46,6 +45,11 @@ def selected_deals(spark: SparkSession, tables_dir: str, *columns: str) -> DataF
     return chosen.select("preset_id", *dict.fromkeys(["deal_id", *columns]))
 
 
+def cells_by_preset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The selected deals of each preset, summed up by year and facets."""
+    return cells.selected_cells(deals_of(spark, tables_dir), presets_of(spark, tables_dir))
+
+
 # A preset's selection in SQL: year bounds, four facet lists (null = any, empty = none)
 # and a company list (null or empty = any) on either party.
 SELECTION_SQL = """
@@ -117,10 +121,7 @@ FILTER_DISCLOSED_SQL = f"WITH {SELECTION_SQL} SELECT preset_id, deal_id, deal_va
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset: deal count, disclosed value, most active area, partner-led share."""
-    chosen = selected_deals(
-        spark, tables_dir, "capability_area", "announced_date", "deal_value_disclosed", "deal_value_usd_m", "build_buy_partner"
-    )
-    return metrics.kpi_summary(chosen, presets_of(spark, tables_dir))
+    return metrics.kpi_summary(cells_by_preset(spark, tables_dir), presets_of(spark, tables_dir))
 
 
 # The most active area of a group: most deals, then newest deal, then smaller text.
@@ -163,7 +164,7 @@ FROM summary"""
 
 def count_by_capability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset: deals per area, numbered from the fewest."""
-    return metrics.count_by_capability(selected_deals(spark, tables_dir, "capability_area"))
+    return metrics.count_by_capability(cells_by_preset(spark, tables_dir))
 
 
 COUNT_BY_CAPABILITY_SQL = f"""
@@ -174,7 +175,7 @@ FROM c"""
 
 def posture_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset: deals per observed (area, posture)."""
-    return metrics.posture_mix(selected_deals(spark, tables_dir, "capability_area", "build_buy_partner"))
+    return metrics.posture_mix(cells_by_preset(spark, tables_dir))
 
 
 POSTURE_MIX_SQL = f"""
@@ -184,7 +185,7 @@ SELECT preset_id, capability_area, build_buy_partner, count(*) AS count FROM sel
 
 def volume_by_year_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset: deals per observed (year, deal type)."""
-    return metrics.volume_by_year_type(selected_deals(spark, tables_dir, "announced_year", "deal_type"))
+    return metrics.volume_by_year_type(cells_by_preset(spark, tables_dir))
 
 
 VOLUME_BY_YEAR_TYPE_SQL = f"""
@@ -194,8 +195,7 @@ SELECT preset_id, announced_year, deal_type, count(*) AS count FROM sel GROUP BY
 
 def value_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset: disclosed value per region that has a disclosed deal."""
-    chosen = selected_deals(spark, tables_dir, "region", "deal_value_disclosed", "deal_value_usd_m")
-    return metrics.value_by_region(chosen.where(F.col("deal_value_disclosed")))
+    return metrics.value_by_region(cells_by_preset(spark, tables_dir))
 
 
 VALUE_BY_REGION_SQL = f"""
@@ -206,8 +206,7 @@ FROM sel WHERE deal_value_disclosed GROUP BY ALL"""
 
 def dominant_posture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset and area: the most frequent posture."""
-    chosen = selected_deals(spark, tables_dir, "capability_area", "build_buy_partner", "announced_date")
-    return metrics.dominant_posture(chosen)
+    return metrics.dominant_posture(cells_by_preset(spark, tables_dir))
 
 
 # Most frequent posture per group: most deals, then newest deal, then smaller text.
@@ -229,8 +228,7 @@ SELECT preset_id, capability_area, dominant_posture FROM dom"""
 
 def posture_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset and area: dominant posture and deal count, busiest areas first."""
-    chosen = selected_deals(spark, tables_dir, "capability_area", "build_buy_partner", "announced_date")
-    return metrics.posture_readout(chosen)
+    return metrics.posture_readout(cells_by_preset(spark, tables_dir))
 
 
 POSTURE_READOUT_SQL = f"""
