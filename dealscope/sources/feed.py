@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 from urllib.parse import unquote
 
@@ -20,8 +21,13 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def csv_headers(spark: SparkSession, path: str) -> DataFrame:
-    """(file, header, line_end): the first line with text of every CSV file, and what ends its lines."""
+def csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header, line_end, whole): the first line with text of every CSV file, and how the file must be read.
+
+    A file must be read as a whole if a quoted cell runs over a line break, so that a line holds an
+    odd number of quotes, or if a carriage return stands anywhere but before a line feed.
+    """
+    line = F.rtrim("value", F.lit("\r"))
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_start"),
@@ -31,44 +37,56 @@ def csv_headers(spark: SparkSession, path: str) -> DataFrame:
         .when(F.locate("\r", "value") == F.length("value"), F.lit("\r\n"))
         .otherwise(F.lit("\r"))
         .alias("line_end"),
+        (F.contains(line, F.lit("\r")) | ((F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2 == 1)).alias("_whole"),
+    )
+    first = F.when((F.col("_start") == 0) & (F.trim("header") != ""), F.struct("_line", "header", "line_end"))
+    return (
+        lines.groupBy("file").agg(F.min(first).alias("first"), F.max("_whole").alias("whole"))
+        .where("first is not null").select("file", "first.header", "first.line_end", "whole")
     )
-    first = F.min_by(F.struct("header", "line_end"), "_line").alias("first")
-    return lines.where("_start = 0 AND trim(header) != ''").groupBy("file").agg(first).select("file", "first.*")
 
 
-def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Delivered CSV files as raw feed rows, each file bound by its own header.
 
-    Files are grouped by header line, so files may differ in column order, extra columns are
-    ignored and a missing deal column comes back as nulls (failing the required rule).
-    Every deal column is text; quoted commas, doubled quotes and quoted line breaks are honoured.
-    Each file is a batch: batch_id is a hash of its path, row_index rises with the place in the file
-    and received_at is when the file was last written. Multi-line files cannot be split, so pass
-    ``multi_line=False`` for large single-line files.
+    Files may differ in column order, extra columns are ignored and a missing deal column comes back
+    as nulls (failing the required rule). Every deal column is text; quoted commas, doubled quotes
+    and quoted line breaks are honoured. Each file is a batch: batch_id is a hash of its path,
+    row_index rises with the place in the file and received_at is when the file was last written.
+
+    Plain files are split over many tasks, however large. Only a file with line breaks inside cells is
+    one task. All files are read by position, and a table of files says which deal column stands where.
     """
-    groups = csv_headers(spark, path).groupBy("header", "line_end").agg(F.collect_list("file").alias("files")).collect()
-    parts = [_csv_of_one_header(spark, group["files"], group["line_end"], multi_line) for group in groups]
+    files = written(csv_files(spark, path), "csv-files")
+    headers = [row["header"] for row in files.select("header").distinct().collect()]  # one for each order of columns
+    # Some tools start a file with a byte order mark.
+    names = {header: [c.removeprefix("\ufeff") for c in next(csv.reader([header.removeprefix("\ufeff")]))] for header in headers}
+    places = F.lit(None)
+    for header, columns in names.items():
+        own = F.array(*[F.lit(columns.index(f) if f in columns else None).cast("int") for f in DEAL_FIELDS])
+        places = F.when(F.col("header") == header, own).otherwise(places)
+    bound = files.select("file", "whole", places.alias("places"))
+    cells = [f"c{i}" for i in range(max(map(len, names.values()), default=0))]
+
+    def rows(source: str | list[str], whole: bool, **options: str) -> DataFrame:
+        reader = spark.read.schema(", ".join(f"{c} string" for c in cells))
+        raw = reader.options(header=True, escape='"', multiLine=whole, **options).csv(source).select(
+            F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("row_index"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+        )
+        return raw.join(bound.where(F.col("whole") == whole), "file").select(
+            *[F.get("cells", F.get("places", F.lit(i))).alias(f) for i, f in enumerate(DEAL_FIELDS)],
+            F.xxhash64("file").alias("batch_id"), "row_index", "received_at",
+        )
+
+    parts = [rows(path, False)] if not files.where("not whole").isEmpty() else []
+    for line_end in ("\n", "\r\n", "\r"):  # a guessed line end would also be changed inside quoted cells
+        own = [unquote(row["file"]) for row in files.where(F.col("whole") & (F.col("line_end") == line_end)).select("file").collect()]
+        parts += [rows(own, True, lineSep=line_end)] if own else []
     return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], FEED_SCHEMA))
 
 
-def _csv_of_one_header(spark: SparkSession, files: list[str], line_end: str, multi_line: bool) -> DataFrame:
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("lineSep", line_end)  # a guessed line end would also be changed inside quoted cells
-        .csv([unquote(f) for f in files])
-    )
-    names = {c.strip("\ufeff"): c for c in raw.columns}  # some tools start a file with a byte order mark
-    return raw.select(
-        *[(F.col(f"`{names[c]}`") if c in names else F.lit(None)).cast("string").alias(c) for c in DEAL_FIELDS],
-        F.xxhash64("_metadata.file_path").alias("batch_id"),
-        F.monotonically_increasing_id().alias("row_index"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
-
-
 def null_tokens(feed: DataFrame) -> DataFrame:
     """Replace missing-value tokens by nulls in the 15 deal columns; keep everything else."""
     return feed.select(
