@@ -1,4 +1,4 @@
-"""Strict parsers for the typed deal fields; unparsable text gives null."""
+"""Strict parsers for the typed deal fields, unparsable text gives null; and the reverse for dates."""
 
 from __future__ import annotations
 
@@ -20,6 +20,11 @@ def parse_iso_date(col: Column) -> Column:
     return F.when(ok, day)
 
 
+def iso_date_text(col: Column) -> Column:
+    """A date as YYYY-MM-DD, with leading zeros in early years; what ``parse_iso_date`` reads back."""
+    return F.date_format(col, "yyyy-MM-dd")
+
+
 def parse_number(col: Column) -> Column:
     """A finite decimal number, else null; hex, separators, units, inf and nan are rejected."""
     value = F.when(col.rlike(_NUMBER_TEXT), col.try_cast("double"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealscope.operators import validation
 from dealscope.plans.dashboard import deals_of
 from dealscope.session import fresh_folder
-from dealscope.sources import deal_table, feed
+from dealscope.sources import deal_files, deal_table, feed
 from dealscope.sources.tables import table_path
 from dealscope.schema import STORED_COLUMNS
 
@@ -50,6 +50,21 @@ def read_deal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 READ_DEAL_TABLE_SQL = STORED_SQL
 
 
+def export_deals_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored deals written as CSV files with headers, and the text read back from them."""
+    folder = fresh_folder(spark, "deal-files")
+    deal_files.write_deal_files(deals_of(spark, tables_dir), folder)
+    return deal_files.read_deal_files(spark, folder)
+
+
+EXPORT_DEALS_CSV_SQL = """
+SELECT deal_id, strftime(announced_date, '%Y-%m-%d') AS announced_date, deal_name, acquirer, target_or_partner, deal_type,
+       capability_area, region, CAST(deal_value_usd_m AS VARCHAR) AS deal_value_usd_m,
+       CASE WHEN deal_value_disclosed THEN 'True' ELSE 'False' END AS deal_value_disclosed,
+       strategic_rationale, build_buy_partner, source_name, source_url, status
+FROM deal_book"""
+
+
 def check_min_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the stored table holds at least 50 deals."""
     return validation.check_min_rows(deals_of(spark, tables_dir, "deal_id"))

@@ -97,15 +97,27 @@ def null_tokens(feed: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_batches(feed: DataFrame) -> DataFrame:
+    """(batch_id): batches of which some row came more than once.
+
+    A row is known by its place in the batch, so the places seen fit a bitmap. A batch has copies if
+    it has more rows than bits set. Bitmaps are built where the rows are read: what is exchanged are
+    a few kilobytes per batch, not its rows.
+    """
+    places = F.bitmap_construct_agg(F.bitmap_bit_position("row_index"))
+    ranges = feed.groupBy("batch_id", F.bitmap_bucket_number("row_index").alias("_range")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bitmap_count(places).alias("_places")
+    )
+    return ranges.where("_rows > _places").select("batch_id").distinct()
+
+
 def scan_raw_feed(feed: DataFrame) -> DataFrame:
     """One row per delivered (batch_id, row_index), missing-value tokens as nulls.
 
-    A batch delivered twice yields identical copies. Which batches were is found from the two
-    key columns alone; only their rows are shuffled to fold the copies. All other rows are
-    read in place, so filters on them reach the scan.
+    A batch delivered twice yields identical copies. Only the rows of such batches are shuffled to fold
+    the copies. All other rows are read in place, so filters on them reach the scan.
     """
-    repeated = feed.groupBy(*ROW_KEY).count().where("count > 1").select(F.col("batch_id").alias("_repeated")).distinct()
-    repeated = written(repeated, "redelivered-batches")
+    repeated = written(redelivered_batches(feed).withColumnRenamed("batch_id", "_repeated"), "redelivered-batches")
     same = F.col("batch_id").eqNullSafe(F.col("_repeated"))
     once = feed.join(repeated, same, "left_anti")
     again = feed.join(repeated, same, "left_semi").dropDuplicates(ROW_KEY)
