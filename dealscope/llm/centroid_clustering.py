@@ -24,29 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.vectors import LARGEST_LONG, integer_vectors, lists, matrix, summed
-from dealscope.session import fresh_folder
+from dealscope.llm.versions import Versions
 
 CLUSTERS, ROUNDS, SEED = 8, 10, 3
 DIMENSIONS, SCALE = 64, 1024
 _STATE = "vec_id long, x array<int>, dots array<long>, cluster int, distance long"
 
 
-class _Versions:
-    """A table that is rewritten as a whole; each new version replaces the one this object wrote before."""
-
-    def __init__(self, name: str):
-        self.name, self.folder = name, None
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        spark, before = rows.sparkSession, self.folder
-        self.folder = fresh_folder(spark, self.name)
-        rows.write.option("compression", "zstd").parquet(self.folder)
-        if before:
-            path = spark._jvm.org.apache.hadoop.fs.Path(before)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        return spark.read.schema(rows.schema).parquet(self.folder)
-
-
 def _moved(state: DataFrame, before: np.ndarray, after: np.ndarray) -> DataFrame:
     """The state with dot products, nearest centroids and distances for the centroids ``after``."""
     moves = [(at, (new - old)[at]) for old, new in zip(before, after) for at in [np.flatnonzero(new != old)]]
@@ -109,7 +93,7 @@ def vector_clusters(
     first = vectors.where("vec_id is not null").orderBy(drawn, "x").limit(clusters).collect()
     centroids = np.array([row["x"] for row in first], np.int64).reshape(len(first), dimensions)
     origin = np.zeros_like(centroids)
-    versions = _Versions("vector-clusters")
+    versions = Versions("vector-clusters")
     start = vectors.withColumn("dots", F.array_repeat(F.lit(0).cast("long"), len(first)))
     if not first:  # nothing to measure distances to
         start = start.limit(0)

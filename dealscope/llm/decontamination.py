@@ -9,8 +9,9 @@ The search keeps, for windows of one length, a table that says for each block of
 ahead the next possible end of a window is. Most positions are skipped. Where the table says zero,
 the hashes of the block and of the first two words select the test strings to compare, word by word.
 
-The benchmark is a query set of any size: its windows are cut into parts of a bounded number, and
-every document passes the tables of all parts. Documents are scanned in place and never shuffled.
+The benchmark is a query set of any size: its windows are cut into parts of a bounded number, and all
+documents are searched for one part after the other, so that memory doesn't grow with the benchmark.
+Documents are scanned in place and never shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.columns import unused_name
+from dealscope.llm.versions import Versions
 from dealscope.llm.words import mix, slices, split_words, text_bytes
 from dealscope.session import written
 
@@ -60,11 +62,14 @@ def _selectors(words: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
     return mix(_blocks(words, end, size) * np.uint64(3) + _blocks(words, head, size))
 
 
-def search_tables(windows: list[tuple[bytes, int]]) -> list[Patterns]:
-    """Tables for (word hashes of a window, item) pairs, one set for each window length."""
+def search_tables(windows: list[tuple[bytes, int | None]]) -> list[Patterns]:
+    """Tables for (word hashes of a window, item) pairs, one set for each window length.
+
+    Windows of items without an id are searched too, but name no item.
+    """
     items_of: dict[bytes, set[int]] = {}
     for window, item in windows:
-        items_of.setdefault(window, set()).add(item)
+        items_of.setdefault(window, set()).update([] if item is None else [item])
     tables = []
     for size in sorted({len(w) // 8 for w in items_of}):
         own = [w for w in items_of if len(w) == 8 * size]
@@ -123,15 +128,14 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def benchmark_tables(benchmark: DataFrame) -> list[list[Patterns]]:
-    """Search tables of the whole benchmark, in parts of bounded size. Items without an id are left out."""
-    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text")
+def benchmark_tables(benchmark: DataFrame) -> Iterator[tuple[list[Patterns], bool]]:
+    """Search tables of the whole benchmark, one part of bounded size after the other, and whether it is the last."""
+    items = benchmark.select("item_id", "text")
     windows = written(items.mapInArrow(_item_windows, "words binary, item_id long").distinct(), "benchmark-windows")
-    parts = -(-windows.count() // WINDOWS_IN_PART)
-    part = F.pmod(F.xxhash64("words", "item_id"), F.lit(max(1, parts)))
-    return [
-        search_tables([(bytes(r.words), r.item_id) for r in windows.where(part == i).collect()]) for i in range(parts)
-    ]
+    parts = max(1, -(-windows.count() // WINDOWS_IN_PART))
+    part = F.pmod(F.xxhash64("words", "item_id"), F.lit(parts))
+    for i in range(parts):
+        yield search_tables([(bytes(r.words), r.item_id) for r in windows.where(part == i).collect()]), i == parts - 1
 
 
 def _search(part: pa.RecordBatch, tables: list[Patterns]) -> tuple[np.ndarray, list[np.ndarray], list[set[int]]]:
@@ -153,13 +157,17 @@ def _search(part: pa.RecordBatch, tables: list[Patterns]) -> tuple[np.ndarray, l
     return np.diff(words.first), np.split(hit, words.first[1:-1]), items
 
 
-def _scan(documents: DataFrame, parts: list[list[Patterns]], finish, schema) -> DataFrame:
-    """Passes every document through all parts; the last one hands its findings to ``finish``."""
+def _scan(documents: DataFrame, benchmark: DataFrame, finish, schema) -> DataFrame:
+    """Searches every document for one part of the benchmark after the other; ``finish`` gets all findings.
+
+    Only one part's tables are in memory at a time. What earlier parts found is written beside the documents.
+    """
     context = documents.sparkSession.sparkContext
     hits_so_far, items_so_far = unused_name(documents, "hits"), unused_name(documents, "items")
-    found = documents
-    for i, tables in enumerate(parts or [[]]):
-        shared, first, last = context.broadcast(tables), i == 0, i >= len(parts) - 1
+    carried = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    found, searched = documents, Versions("searched-documents")
+    for tables, last in benchmark_tables(benchmark):
+        shared, first = context.broadcast(tables), found is documents
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared, first=first, last=last) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "text"):
@@ -176,9 +184,10 @@ def _scan(documents: DataFrame, parts: list[list[Patterns]], finish, schema) ->
                     lists = pa.array([sorted(x) for x in items], pa.list_(pa.int64()))
                     yield part.append_column(hits_so_far, bits).append_column(items_so_far, lists)
 
-        carried = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-        found = found.mapInArrow(search, schema if last else f"{carried}, `{hits_so_far}` binary, `{items_so_far}` array<bigint>")
-    return found
+        if last:
+            return found.mapInArrow(search, schema)
+        found = searched.replace(found.mapInArrow(search, f"{carried}, `{hits_so_far}` binary, `{items_so_far}` array<bigint>"))
+        shared.destroy()
 
 
 def _contaminated(sizes: np.ndarray, hits: np.ndarray) -> np.ndarray:
@@ -188,7 +197,8 @@ def _contaminated(sizes: np.ndarray, hits: np.ndarray) -> np.ndarray:
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: doc_id, n_words, n_hit, n_items with a window in it, digest of their ids, contaminated.
 
-    The digest is the SHA-256 of the item ids, sorted as strings and joined by commas. Null and
+    The digest is the SHA-256 of the item ids, sorted as strings and joined by commas. Words in items
+    without an id are hit too, but such items are neither counted nor listed. Null and
     empty texts have no words and are not contaminated. Repeated rows are judged each.
     """
 
@@ -204,7 +214,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
         )
 
     schema = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
-    return _scan(documents.select("doc_id", "text"), benchmark_tables(benchmark), finish, schema)
+    return _scan(documents.select("doc_id", "text"), benchmark, finish, schema)
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -213,4 +223,4 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFram
     def finish(part, sizes, hits, items):
         return part.filter(pa.array(~_contaminated(sizes, hits)))
 
-    return _scan(documents, benchmark_tables(benchmark), finish, documents.schema)
+    return _scan(documents, benchmark, finish, documents.schema)
