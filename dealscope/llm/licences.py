@@ -4,9 +4,11 @@ A paragraph is a line of a text, or a notice wrapped over adjacent lines. A mult
 hashed single words and word pairs is trained here, on the notices below and their beginnings and ends as examples of
 each family, and on a bounded sample of corpus lines that are no notices as examples of no licence. A prediction counts
 only above a probability that few ordinary lines of the whole corpus reach, and is then compared with the notices of
-its family: if it holds most word pairs of one, the family is confirmed; otherwise the line is reported as an unknown
-licence. Adjacent lines are joined where together they hold most word pairs of a notice; what they confirm replaces
-what their lines say alone.
+its family: if it holds most word pairs of one, with the names in it, and no further terms such as "noncommercial", the
+family is confirmed; otherwise the line is reported as an unknown licence. Adjacent lines are joined where together they
+hold most word pairs of a notice; what they confirm replaces what their lines say alone.
+
+Every notice has a part such as "license" or "permission". Only texts with one of these are searched for wrapped notices.
 
 All steps are DataFrame operations and Spark's own models, in place on the document scan; only
 paragraphs that look like a notice are shuffled.
@@ -15,6 +17,7 @@ paragraphs that look like a notice are shuffled.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -25,6 +28,11 @@ from pyspark.sql import functions as F
 
 #: Usual notices of each licence family.
 NOTICES = {
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Released under the AGPL version 3 or later.",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -43,6 +51,18 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
     ],
+    "cc-by-nc-nd": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ],
+    "cc-by-nc-sa": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ],
+    "cc-by-nd": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ],
     "cc-by-sa": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
@@ -52,6 +72,11 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Released under the GPL version 2 or later.",
     ],
+    "lgpl": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "Released under the LGPL version 2.1 or later.",
+    ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -71,6 +96,26 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright under CC0 1.0 Universal.",
     ],
 }
+#: How the SPDX licence list begins the identifiers of each family.
+IDENTIFIERS = {
+    "agpl": ["AGPL-3.0"], "apache": ["Apache-2.0"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "cc-by": ["CC-BY-4.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0"], "cc-by-nc-nd": ["CC-BY-NC-ND-4.0"], "cc-by-nc-sa": ["CC-BY-NC-SA-4.0"],
+    "cc-by-nd": ["CC-BY-ND-4.0"], "cc-by-sa": ["CC-BY-SA-4.0"], "gpl": ["GPL-2.0", "GPL-3.0"], "lgpl": ["LGPL-2.1", "LGPL-3.0"],
+    "mit": ["MIT"], "mpl": ["MPL-2.0"], "public-domain": ["CC0-1.0"],
+}
+for _family, _identifiers in IDENTIFIERS.items():
+    NOTICES[_family] += [f"SPDX-License-Identifier: {identifier}" for identifier in _identifiers]
+#: Terms that make a licence another one than its notice without them.
+TERMS = ["affero", "agpl", "lesser", "lgpl", "nc", "nd", "noderivatives", "noderivs", "noncommercial", "sa", "sharealike"]
+#: Names without which a notice doesn't name its family.
+NAMES = [*TERMS, "apache", "attribution", "bsd", "cc", "cc0", "gnu", "gpl", "mit", "mozilla", "mpl"]
+#: Made-up sentences that use the words of notices but are none.
+NO_NOTICES = [
+    "The band licensed two songs for an advertisement.", "She lost her driving licence for six months.",
+    "The restaurant applied for a licence to sell wine.", "He asked for permission to leave the room.",
+    "The studio licensed the characters for use in a game.", "Lawyers argued about copyright for years.",
+    "A licensed guide led the group.", "The company licensed its technology to rivals.",
+]
 NO_LICENCE = "none"
 UNKNOWN = "unknown"
 FEATURES = 1 << 13
@@ -85,12 +130,13 @@ BINS = 10_000
 #: Share of a notice's word pairs that a paragraph must hold to be confirmed.
 LEAST_COVER = 0.6
 _WORDS = r"[\p{L}\p{N}]"
-_LICENCE_WORDS = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission|redistribut"
+_LICENCE_PARTS = ["licence", "license", "copyright", "rights reserved", "public domain", "permission", "redistribut"]
+_LICENCE_WORDS = f"(?i){'|'.join(_LICENCE_PARTS)}"
 
 
 def _terms(text: Column) -> Column:
     """Lower-case words and numbers, in order."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _pairs(words: Column) -> Column:
@@ -118,16 +164,28 @@ def _paragraphs(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("paragraph").rlike(_WORDS))
 
 
+def _words_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def _known_pairs() -> dict[str, list[list[str]]]:
     """The distinct word pairs of each family's notices."""
     found: dict[str, list[list[str]]] = {}
     for family, texts in NOTICES.items():
-        for text in texts:
-            words = re.findall(r"[^\W_]+", text.lower())
+        for words in map(_words_of, texts):
             found.setdefault(family, []).append(sorted({f"{a} {b}" for a, b in zip(words, words[1:])}))
     return found
 
 
+def _names_fit(words: Column, family: str) -> Column:
+    """Whether all names of one of the family's notices occur among the words, and no terms that it lacks."""
+    fits = F.lit(False)
+    for names in sorted({tuple(sorted(set(_words_of(text)) & set(NAMES))) for text in NOTICES[family]}):
+        foreign = [term for term in TERMS if term not in names]
+        fits = fits | ((F.size(F.array_intersect(words, F.lit([*names, ""]))) == len(names)) & ~F.arrays_overlap(words, F.lit(foreign)))
+    return fits
+
+
 def _known_part(pairs: Column, known: list[list[str]]) -> Column:
     """Those of the word pairs that occur in the known notices."""
     return F.array_intersect(pairs, F.lit(sorted({pair for notice in known for pair in notice})))
@@ -183,7 +241,8 @@ def train(documents: DataFrame) -> tuple[PipelineModel, list[str]]:
     ordinary = plain.where(~_is_notice(F.col("pairs"))).select(F.lit(NO_LICENCE).alias("family"), "paragraph", F.lit(1.0).alias("weight"))
     # Without terms in common with any notice, a paragraph should not look like one.
     blank = documents.sparkSession.createDataFrame([(NO_LICENCE, "", 3000.0)], "family string, paragraph string, weight double")
-    rows = examples.unionByName(ordinary).unionByName(blank)
+    said = documents.sparkSession.createDataFrame([(NO_LICENCE, t, 30.0) for t in NO_NOTICES], blank.schema)
+    rows = examples.unionByName(ordinary).unionByName(blank).unionByName(said)
     training = _with_terms(rows).withColumn("label", number).select("terms", "label", "weight").checkpoint()
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(family="multinomial", regParam=0.002, weightCol="weight", maxIter=60)
@@ -202,7 +261,13 @@ def _predicted(model: PipelineModel, paragraphs: DataFrame) -> DataFrame:
 def _named(scored: DataFrame, families: list[str]) -> DataFrame:
     """Adds the likeliest family as guess, and how like its notices a paragraph is."""
     guess = F.get(F.array(*map(F.lit, families)), "likeliest")
-    likeness = F.coalesce(*[F.when(guess == family, _likeness(F.col("pairs"), known)) for family, known in _known_pairs().items()])
+
+
+    def of(family: str, known: list[list[str]]) -> Column:
+        alike = _likeness(F.col("pairs"), known)
+        return F.struct((alike["confirmed"] & _names_fit(F.col("words"), family)).alias("confirmed"), alike["shared"].alias("shared"))
+
+    likeness = F.coalesce(*[F.when(guess == family, of(family, known)) for family, known in _known_pairs().items()])
     return scored.withColumn("guess", guess).withColumn("likeness", likeness)
 
 
@@ -224,24 +289,17 @@ def least_probability(documents: DataFrame, likely: DataFrame) -> float:
     return LEAST_PROBABILITY
 
 
-def _telling_words() -> list[str]:
-    """Words of which any text that holds most word pairs of a notice has at least one."""
-    telling: set[str] = set()
-    for notice in (k for known in _known_pairs().values() for k in known):
-        words = sorted({w for pair in notice for w in pair.split(" ")}, key=lambda w: (w not in telling, -len(w), w))
-        left = notice
-        while len(left) >= LEAST_COVER * len(notice):
-            word = words.pop(0)
-            telling.add(word)
-            left = [pair for pair in left if word not in pair.split(" ")]
-    return sorted(telling)
+def _speaks_of_licences(text: Column) -> Column:
+    """Whether a text has a part that every notice has one of; cheaper than to split all texts into words."""
+    low = F.lower(text)
+    return reduce(Column.__or__, [F.contains(low, F.lit(part)) for part in [*_LICENCE_PARTS, "gpl"]])
 
 
 def wrapped_paragraphs(documents: DataFrame) -> DataFrame:
     """(doc_id, position, last, paragraph and its terms) of adjacent lines that only together hold most of a notice."""
     longest = max(len(re.findall(r"[^\W_]+", text)) for texts in NOTICES.values() for text in texts)
-    telling = documents.where(F.col("text").rlike(rf"(?i)\b({'|'.join(_telling_words())})\b"))
-    whole = telling.where(_is_notice(_pairs(_terms(F.col("text")))))
+    speaking = documents.where(_speaks_of_licences(F.col("text")))
+    whole = speaking.where(_is_notice(_pairs(_terms(F.col("text")))))
     lines = whole.select("doc_id", F.split("text", "\n").alias("lines")).withColumn(
         "sizes", F.transform("lines", lambda line: F.size(_terms(line)))
     )

@@ -4,6 +4,7 @@ import random
 import textwrap
 
 from made_up_texts import ODD_TEXTS, sentence, table
+from pyspark.sql import functions as F
 
 from dealscope.llm import licences
 
@@ -37,6 +38,27 @@ def test_notices_wrapped_over_lines(spark):
     assert found == {1: (["gpl"], 1), 2: (["bsd"], 1), 3: (["gpl"], 1), 4: (["bsd", "mit"], 2), 5: (["gpl"], 2)}
 
 
+def test_terms_of_a_licence_are_not_overlooked(spark):
+    rng = random.Random(16)
+    commons = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation"
+    texts = {
+        1: (commons.format("NoDerivatives"), ["cc-by-nd"]), 2: (commons.format("NonCommercial-ShareAlike"), ["cc-by-nc-sa"]),
+        3: (gnu.format("Lesser"), ["lgpl"]), 4: (gnu.format("Affero"), ["agpl"]), 5: (gnu.replace("{} ", ""), ["gpl"]),
+        6: ("The club licensed the song for use in the film about the harbour.", []), 7: ("SPDX-License-Identifier: MIT", ["mit"]),
+        8: ("// SPDX-License-Identifier: GPL-2.0-only", ["gpl"]), 9: ("\n".join(textwrap.wrap(gnu.format("Lesser"), 70)), ["lgpl"]),
+        10: ("SPDX-License-Identifier: LicenseRef-Own", ["unknown"]),
+    }
+    rows = [(i, "\n".join([sentence(rng, 30), texts.get(i, (sentence(rng, 5),))[0], sentence(rng, 30)])) for i in range(1, 120)]
+    found = {r.doc_id: r.licences for r in licences.licence_scan(table(spark, rows)).collect()}
+    assert {i: found[i] for i in texts} == {i: want for i, (_, want) in texts.items()}
+    assert not any(found[i] for i in range(11, 120))
+
+
+def test_every_notice_speaks_of_licences(spark):
+    assert licences.notices(spark).where(~licences._speaks_of_licences(F.col("paragraph"))).count() == 0
+
+
 def test_a_notice_that_many_documents_carry(spark):
     rng = random.Random(15)
     common = "Released under the GPL version 2 or later."
