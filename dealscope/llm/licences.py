@@ -337,7 +337,8 @@ def licence_paragraphs(documents: DataFrame) -> DataFrame:
     ).checkpoint()
     least = least_probability(documents, likely)
     wrapped = _named(_predicted(model, wrapped_paragraphs(documents)), families).where("likeness.confirmed")
-    found = likely.drop("ordinary").unionByName(wrapped.select("doc_id", "position", "last", "guess", "licensed", "likeness"))
+    # An ordinary paragraph that happens to be likely names no licence, not even an unknown one.
+    found = likely.where("likeness.confirmed or not ordinary").drop("ordinary").unionByName(wrapped.select("doc_id", "position", "last", "guess", "licensed", "likeness"))
     family = F.when(F.col("likeness.confirmed"), F.col("guess")).otherwise(F.lit(UNKNOWN))
     found = found.where(F.col("licensed") >= least).groupBy("doc_id", "position", "last", family.alias("family")).agg(
         F.max("likeness.shared").alias("shared"), F.max("licensed").alias("probability")
