@@ -324,6 +324,7 @@ def wrapped_paragraphs(documents: DataFrame) -> DataFrame:
     runs = starts.select("doc_id", "position", "near", F.explode(F.sequence(F.lit(2), F.size("near"))).alias("n")).select(
         "doc_id", "position", (F.col("position") + F.col("n") - 1).alias("last"), F.slice("near", F.lit(1), F.col("n")).alias("run")
     )
+    runs = runs.where(_speaks_of_licences(F.array_join("run", " ")))
     joined = runs.where(_needs_all_lines(F.col("run"))).select("doc_id", "position", "last", F.array_join("run", " ").alias("paragraph"))
     return _with_terms(joined)
 
@@ -332,7 +333,11 @@ def licence_paragraphs(documents: DataFrame) -> DataFrame:
     """(doc_id, position, last, family, probability) of licence notices, from line position to last; family may be unknown."""
     model, families = train(documents)
     ordinary = ~F.col("paragraph").rlike(_LICENCE_WORDS) & ~_is_notice(F.col("pairs"))
-    likely = _named(_predicted(model, _paragraphs(documents)).where(F.col("licensed") >= LEAST_PROBABILITY), families).select(
+    # The comparison with notices is too much code to be compiled together with the pass over all texts.
+    scored = _predicted(model, _paragraphs(documents)).where(F.col("licensed") >= LEAST_PROBABILITY).select(
+        "doc_id", "position", "paragraph", "words", "pairs", "licensed", "likeliest"
+    ).checkpoint()
+    likely = _named(scored, families).select(
         "doc_id", "position", F.col("position").alias("last"), "guess", "licensed", "likeness", ordinary.alias("ordinary")
     ).checkpoint()
     least = least_probability(documents, likely)
