@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.operators import graph, profiles, sketches
+from dealscope.operators import graph, ownership, profiles, sketches
 from dealscope.plans.dashboard import deals_of
 
 
@@ -344,3 +344,45 @@ WITH c AS (
 ), t AS (SELECT deal_id, list(other ORDER BY r) AS ids, median(v) AS m FROM c WHERE r <= 5 GROUP BY deal_id)
 SELECT deal_id, coalesce(ids, []) AS comparable_ids, m AS median_value_usd_m
 FROM deal_book LEFT JOIN t USING (deal_id)"""
+
+
+def ultimate_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who stands behind each company, from buyer to buyer of completed acquisitions."""
+    return ownership.ultimate_owners(deals_of(spark, tables_dir))
+
+
+ULTIMATE_OWNERS_SQL = """
+WITH RECURSIVE own AS (
+  SELECT target_or_partner AS company, acquirer AS owner, announced_date AS owned_since FROM deal_book
+  WHERE deal_type = 'Acquisition' AND status = 'Completed' AND acquirer <> target_or_partner
+  QUALIFY row_number() OVER (PARTITION BY target_or_partner ORDER BY announced_date DESC, deal_id) = 1
+), walk AS (
+  SELECT company, owner AS reached, 1 AS levels, [company] AS passed FROM own
+  UNION ALL
+  SELECT w.company, o.owner, w.levels + 1, list_append(w.passed, w.reached)
+  FROM walk w JOIN own o ON o.company = w.reached WHERE NOT list_contains(w.passed, w.reached)
+), top AS (SELECT company, reached, levels FROM walk WHERE reached NOT IN (SELECT company FROM own)),
+everyone AS (SELECT acquirer AS company FROM deal_book UNION SELECT target_or_partner FROM deal_book)
+SELECT company, owner, owned_since, CASE WHEN owner IS NULL THEN company ELSE reached END AS ultimate_owner,
+       CASE WHEN owner IS NULL THEN 0 ELSE levels END AS levels
+FROM everyone LEFT JOIN own USING (company) LEFT JOIN top USING (company)"""
+
+
+def consolidate_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of one deal that are stored under several ids, as one row each."""
+    return ownership.consolidate_deals(deals_of(spark, tables_dir))
+
+
+CONSOLIDATE_DEALS_SQL = f"""
+WITH d AS (
+  SELECT *, least({canonical_sql("acquirer")}, {canonical_sql("target_or_partner")}) AS one,
+         greatest({canonical_sql("acquirer")}, {canonical_sql("target_or_partner")}) AS other FROM deal_book
+), b AS (
+  SELECT *, CASE WHEN announced_date - lag(announced_date) OVER w <= 90 THEN 0 ELSE 1 END AS begins
+  FROM d WINDOW w AS (PARTITION BY one, other, deal_type ORDER BY announced_date, deal_id)
+), n AS (SELECT *, sum(begins) OVER (PARTITION BY one, other, deal_type ORDER BY announced_date, deal_id) AS number FROM b)
+SELECT first(deal_id ORDER BY announced_date DESC, deal_id) AS deal_id, max(announced_date) AS announced_date,
+       first(status ORDER BY announced_date DESC, deal_id) AS status, min(announced_date) AS first_announced,
+       list(deal_id ORDER BY deal_id) AS report_ids,
+       coalesce(first(deal_value_usd_m ORDER BY announced_date DESC, deal_id) FILTER (deal_value_disclosed), 0.0) AS disclosed_value_usd_m
+FROM n GROUP BY one, other, deal_type, number"""
