@@ -14,7 +14,9 @@ that such links connect.
    on their whole texts.
 4. Members of a bucket that are still in different groups are compared by signature, block
    against block, and pairs that may reach the threshold are verified in the same place. So a link
-   between two edited copies that are each too far from the hub is found too.
+   between two edited copies that are each too far from the hub is found too. In a large bucket,
+   blocks of its largest group never meet each other, nor do blocks of sets too unlike in size, so
+   the work there grows with the members left outside that group times those of similar size.
 5. Components of the verified links give the groups.
 
 Classes are named by a 64-bit hash of their words.
@@ -22,6 +24,7 @@ Classes are named by a 64-bit hash of their words.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,8 +45,11 @@ BANDS = 32
 ROWS = 4
 #: Signatures that agree in fewer positions belong to sets below the threshold, but for one pair in 100,000.
 LEAST_AGREEMENT = round(0.63 * SIGNATURE)
-#: Most members of a bucket in one block.
+#: About how many members of a bucket, and shingles of theirs, one block holds.
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 21
+#: Sizes of two sets that reach the threshold differ by a factor of 4/3 at most, so by one step of this scale.
+SIZE_STEP = 1.34
 
 _SKETCH = "doc_id long, content long, n_shingles long, buckets array<long>, sketch binary"
 
@@ -118,7 +124,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 _BLOCK_ROWS = (
-    "bucket long, left int, right int, slot int, node long, group long, sketch binary, buckets array<long>"
+    "bucket long, left long, right long, slot long, node long, group long, sketch binary, buckets array<long>"
 )
 
 
@@ -167,7 +173,8 @@ def _with_close_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links found by comparing the full sets of close pairs. Of each block only those that join two groups."""
     for block in _blocks(batches):
-        sets, _ = shingle_sets(block.column("text").combine_chunks())
+        parts = slices(iter(block.to_batches()), "text")
+        sets = [one for part in parts for one in shingle_sets(part.column("text"))[0]]
         node, group = block.column("node").to_numpy(), block.column("group").to_numpy().copy()
         links = []
         for i, close in _close_pairs(block):
@@ -182,29 +189,75 @@ def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["src", "dst"])
 
 
-def _links_beyond_hubs(members: DataFrame, groups: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (src, dst) between bucket members that the hub links left in different groups.
+def _meeting_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(bucket, left, right, slot, node, group): each class once for every two blocks of a bucket that it meets in.
 
-    A bucket of two is settled by its hub. A large bucket is cut into blocks by a hash of the
-    class, and every two blocks meet in a task of their own, so no task holds a whole bucket.
-    Pairs are compared inside the tasks; rows are made for classes, never for pairs.
+    A bucket of two is settled by its hub, and one whose members are all in one group needs nothing.
+    A bucket that fits in a block meets itself. A larger one is cut by step of set size and by whether
+    a member is in the bucket's largest group, and each such cell into blocks by a hash of the class.
     """
     named = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    grouped = named.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
     open_buckets = (
-        named.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("a"), F.max("group").alias("b"))
-        .where((F.col("size") > 2) & (F.col("a") != F.col("b")))
-        .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        grouped.groupBy("bucket")
+        .agg(
+            F.sum("n").alias("size"),
+            F.count(F.lit(1)).alias("groups"),
+            F.max(F.struct("n", "group"))["group"].alias("largest"),
+            F.sum("shingles").alias("shingles"),
+        )
+        .where((F.col("size") > 2) & (F.col("groups") > 1))
+        .select("bucket", "largest", ((F.col("size") > BLOCK) | (F.col("shingles") > BLOCK_SHINGLES)).alias("large"))
         .checkpoint()
     )
-    slots = (
+    in_largest = F.col("group") == F.col("largest")
+    step = F.floor(F.log("n_shingles") / math.log(SIZE_STEP))
+    placed = (
         named.join(open_buckets, "bucket")
-        .join(classes, "node")
-        .withColumn("slot", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("cell", F.when(F.col("large"), 2 * step + in_largest.cast("long")).otherwise(F.lit(0)))
+        .select("bucket", "node", "group", "n_shingles", "large", in_largest.alias("in_largest"), "cell")
+        .checkpoint()
+    )
+    # One entry per cell: the steps grow with the logarithm of the largest set only.
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    cells = (
+        placed.where("large")
+        .groupBy("bucket", "cell")
+        .agg(blocks.alias("blocks"))
+        .groupBy("bucket")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "blocks"))).alias("cells"))
+    )
+    near = F.when(F.col("in_largest"), F.array(*(F.col("cell") + i for i in (-3, -1, 1)))).otherwise(
+        F.array(*(F.col("cell") + i for i in range(-2, 4)))
+    )
+    first_of = F.lit(1 << 32)
+    large = (
+        placed.where("large")
+        .join(cells, "bucket")
+        .withColumn("slot", F.col("cell") * first_of + F.pmod(F.xxhash64("node"), F.try_element_at("cells", "cell")))
+        .withColumn("near", F.explode(near))
+        .withColumn("blocks", F.try_element_at("cells", "near"))
+        .where(F.col("blocks").isNotNull())
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("other", F.col("near") * first_of + F.col("block"))
+    )
+    small = placed.where(~F.col("large")).withColumns({"slot": F.lit(0).cast("long"), "other": F.lit(0).cast("long")})
+    return (
+        small.select("bucket", "node", "group", "slot", "other")
+        .unionByName(large.select("bucket", "node", "group", "slot", "other"))
         .withColumn("left", F.least("slot", "other"))
         .withColumn("right", F.greatest("slot", "other"))
+        .drop("other")
     )
+
+
+def _links_beyond_hubs(members: DataFrame, groups: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (src, dst) between bucket members that the hub links left in different groups.
+
+    Every two blocks that meet do so in a task of their own, so no task holds a whole bucket.
+    Pairs are compared inside the tasks; rows are made for classes, never for pairs.
+    """
+    slots = _meeting_blocks(members, groups).join(classes, "node")
     block = ["bucket", "left", "right"]
     close = (
         slots.select(*block, "slot", "node", "group", "sketch", "buckets")
@@ -232,9 +285,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sketched = written(texts.mapInArrow(_sketch, _SKETCH), "sketches")
     with_words = sketched.where(F.col("content").isNotNull())
     classes = with_words.groupBy(F.col("content").alias("node")).agg(
-        F.first("buckets").alias("buckets")
+        F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n_shingles")
     )
-    banded = classes.select("node", F.explode("buckets").alias("bucket"))
+    banded = classes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = (
         banded.groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub"))

@@ -79,3 +79,29 @@ def test_signatures_estimate_similarity():
     rows = signatures(np.concatenate([a, b]), np.repeat([0, 1], [1200, 1200]), 3, 240)
     assert abs((rows[0] == rows[1]).mean() - 900 / 1500) < 0.1
     assert (rows[2] == np.uint64(0xFFFFFFFFFFFFFFFF)).all()
+
+
+def test_large_buckets_are_cut_into_blocks_without_losing_links(spark, monkeypatch):
+    """Edited copies and cut-down copies of one text in buckets far larger than a block."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    rng = random.Random(5)
+    first = sentence(rng, 220).split(" ")
+    rows = []
+    for i in range(150):
+        words = list(first[: rng.randint(120, 220)]) if i % 3 else list(first)
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = f"other{rng.randrange(10**6)}"
+        rows.append(" ".join(words))
+    want = expected(rows)
+    assert by_id(near_duplicates.near_duplicate_groups(table(spark, rows))) == want
+
+
+def test_members_of_the_largest_group_do_not_meet_each_other(spark, monkeypatch):
+    """Rows made for a bucket grow with its size, not with its square, if nearly all of it is one group."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    counts = []
+    for size in (200, 400):
+        members = spark.range(size).selectExpr("id AS node", "100L AS n_shingles", "7L AS bucket", "0L AS hub")
+        groups = spark.range(size - 5).selectExpr("id AS node", "0L AS component")
+        counts.append(near_duplicates._meeting_blocks(members, groups).count())
+    assert counts[1] < 2.2 * counts[0]
