@@ -2,14 +2,16 @@
 
 Each source is a queue of documents, in an order shuffled by a hash. Deficit round robin serves the
 queues: in every round, as long as a sequence, a source earns its share of the sequence's tokens and
-sends documents as soon as its savings cover them; what it can't spend yet it carries to later rounds.
-The documents sent follow each other without a gap, and the stream is cut at every sequence end, so
-only the last sequence needs padding.
+sends as many of its next tokens, cutting documents where its savings end; the fraction it can't send
+is carried to later rounds. A source that earns less than 1/32 of a sequence in a round saves until it
+has as much, so that documents aren't cut to shreds. The tokens sent follow each other without a gap,
+and the stream is cut at every sequence end, so only the last sequence needs padding. While all queues
+last, each full sequence so holds every source in its proportion, give or take the turns of such savers.
 
-A source's savings after r rounds are r times its share, so the round that sends a document follows
-from the tokens of its queue up to its end. That makes the whole schedule two running totals over small
-rows (document, source, length), which are computed range by range: no queue, window or partition has
-to wait for an earlier one, and a source with a third of all documents is spread over many tasks.
+What a source has sent after r rounds is r times its share, so the rounds that send a document follow
+from its place in its queue. That makes the whole schedule two running totals over small rows (document
+or piece, source, length), which are computed range by range: no queue, window or partition has to wait
+for an earlier one, and a source with a third of all documents is spread over many tasks.
 
 A null source is the same queue as an empty one. A null or empty text has the end token only.
 """
@@ -32,6 +34,8 @@ from dealscope.session import written
 
 SEQUENCE = 4096
 END = 2
+#: A source sends at least this part of a sequence at a time.
+LEAST_TURN = 1 / 32
 _PART_BYTES = 8 << 20
 
 
@@ -76,20 +80,40 @@ def _weight(factors: dict[str, float] | None) -> Column:
 
 
 def schedule(lengths: DataFrame, sequence: int = SEQUENCE, factors: dict[str, float] | None = None) -> DataFrame:
-    """(row, at): where each document of (row, doc_id, source, tokens) begins in the stream of all tokens."""
+    """(row, start, length, at): the parts in which each document of (row, doc_id, source, tokens) is sent.
+
+    ``start`` counts the document's tokens before the part, ``at`` all tokens sent before it.
+    """
+    if any(factor <= 0 for factor in (factors or {}).values()):
+        raise ValueError("factors must be above 0")
     queued = running_total(
         lengths.withColumn("shuffled", F.xxhash64("doc_id")), ["source"], ["shuffled", "row"], "tokens", "upto"
     )
     totals = lengths.groupBy("source").agg(F.sum("tokens").alias("queue_tokens")).withColumn("weight", _weight(factors))
     whole = totals.agg(F.sum("weight").alias("all_weights"))
-    shares = totals.crossJoin(F.broadcast(whole)).select(
-        F.col("source").alias("queue"), (F.col("weight") / F.col("all_weights") * sequence).alias("earned")
+    earned = F.col("weight") / F.col("all_weights") * sequence
+    shares = (
+        totals.crossJoin(F.broadcast(whole))
+        .withColumn("every", F.ceil(sequence * LEAST_TURN / earned))
+        .select(F.col("source").alias("queue"), "every", (earned * F.col("every")).alias("turn_tokens"))
+    )
+    # A source has a turn in every ``every``-th round. Up to turn t it has sent the whole part of t * turn_tokens.
+    begin = F.col("upto") - F.col("tokens")
+    turns = F.sequence(
+        F.greatest(F.lit(1).cast("long"), F.floor(begin / F.col("turn_tokens"))),
+        F.ceil(F.col("upto") / F.col("turn_tokens")) + 1,
     )
-    sent = queued.join(shares, F.col("source") == F.col("queue")).select(
-        "row", "source", "tokens", "upto", F.ceil(F.col("upto") / F.col("earned")).alias("round")
+    sent = (
+        queued.join(shares, F.col("source") == F.col("queue"))
+        .select("row", "source", "every", "turn_tokens", "upto", begin.alias("begin"), F.explode(turns).alias("turn"))
+        .withColumn("from", F.greatest("begin", F.floor((F.col("turn") - 1) * F.col("turn_tokens"))))
+        .withColumn("length", F.least("upto", F.floor(F.col("turn") * F.col("turn_tokens"))) - F.col("from"))
+        .where("length > 0")
+        .withColumn("round", F.col("turn") * F.col("every") - F.pmod(F.xxhash64("source"), "every"))
+        .select("row", "source", "round", "from", "length", (F.col("from") - F.col("begin")).alias("start"))
     )
-    stream = running_total(sent, [], ["round", "source", "upto"], "tokens", "end")
-    return stream.select("row", (F.col("end") - F.col("tokens")).alias("at"))
+    stream = running_total(sent, [], ["round", "source", "from"], "length", "end")
+    return stream.select("row", "start", "length", (F.col("end") - F.col("length")).alias("at"))
 
 
 def packed_pieces(
@@ -103,25 +127,28 @@ def packed_pieces(
     Repeated rows are packed each. An empty table gives no pieces.
     """
     tokens = written(tokenized(documents, tokenizer), "token-ids")
-    places = schedule(tokens.select("row", "doc_id", "source", "tokens"), sequence, factors)
+    parts = schedule(tokens.select("row", "doc_id", "source", "tokens"), sequence, factors)
+    places = parts.groupBy("row").agg(F.collect_list(F.struct("start", "length", "at")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "ids"):
             pieces = []
-            for doc_id, n, width, ids, at in zip(*(part.column(c).to_pylist() for c in ("doc_id", "tokens", "width", "ids", "at"))):
+            columns = (part.column(c).to_pylist() for c in ("doc_id", "tokens", "width", "ids", "places"))
+            for doc_id, n, width, ids, places in zip(*columns):
                 full = np.frombuffer(ids, np.uint16 if width == 2 else np.uint32).astype("<u4").tobytes()
-                start = 0
-                while start < n:
-                    number, offset = divmod(at + start, sequence)
-                    length = min(n - start, sequence - offset)
-                    pieces.append((doc_id, start, length, full[4 * start : 4 * (start + length)], n, number, offset))
-                    start += length
+                for place in places:
+                    start, at, end = place["start"], place["at"], place["start"] + place["length"]
+                    while start < end:
+                        number, offset = divmod(at, sequence)
+                        length = min(end - start, sequence - offset)
+                        pieces.append((doc_id, start, length, full[4 * start : 4 * (start + length)], n, number, offset))
+                        start, at = start + length, at + length
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*pieces), kinds)], names)
 
     # The places grow with the documents, so they are never sent whole to every task.
-    return tokens.join(places.hint("merge"), "row").select("doc_id", "tokens", "width", "ids", "at").mapInArrow(
+    return tokens.join(places.hint("merge"), "row").select("doc_id", "tokens", "width", "ids", "places").mapInArrow(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 

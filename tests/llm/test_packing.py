@@ -57,6 +57,28 @@ def test_sources_keep_their_proportions(spark, tokenizer):
     assert all(0.15 < (r.b or 0) / 1024 < 0.35 for r in shares[1:-1])
 
 
+def test_every_window_has_the_target_proportions(spark, tokenizer):
+    """Documents far longer than a window, one source with twice its share, and one too small for a turn a round."""
+    sources = ["a"] * 4 + ["b"] * 3 + ["c"] * 2 + ["d"]
+    rows = [(i, "some words of one text " * (1200 if s != "d" else 60), s) for i, s in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = {r.source: r.n for r in packing.tokenized(docs, tokenizer).groupBy("source").agg(F.sum("tokens").alias("n")).collect()}
+    for factors in (None, {"b": 2.0}):
+        weights = {s: n * (factors or {}).get(s, 1.0) for s, n in sizes.items()}
+        pieces = packing.packed_pieces(docs, tokenizer, 1024, factors).join(docs.select("doc_id", "source"), "doc_id")
+        found = pieces.groupBy("sequence_id").pivot("source", list("abcd")).agg(F.sum("length")).orderBy("sequence_id").collect()
+        all_last = int(min(sizes[s] / weights[s] for s in sizes) * sum(weights.values()) / 1024) - 1
+        assert all_last > 20
+        for window in found[:all_last]:
+            for s in sizes:
+                assert abs((window[s] or 0) - 1024 * weights[s] / sum(weights.values())) <= 1024 / 32 + len(sizes)
+
+
+def test_factors_must_be_positive(spark, tokenizer):
+    with pytest.raises(ValueError):
+        packing.packed_pieces(table(spark, ["one"]), tokenizer, 64, {"web": 0.0})
+
+
 def test_checksums_repeated_rows_and_empty_table(spark, tokenizer):
     docs = table(spark, [(1, "one text"), (1, "one text"), (None, None)])
     found = packing.packing_report(docs, tokenizer).collect()
