@@ -37,6 +37,8 @@ END = 2
 #: A source sends at least this part of a sequence at a time.
 LEAST_TURN = 1 / 32
 _PART_BYTES = 8 << 20
+#: The documents of one source meet its share in so many groups, as a source may hold a third of them.
+_SPREAD = 32
 
 
 def default_tokenizer() -> str:
@@ -96,6 +98,7 @@ def schedule(lengths: DataFrame, sequence: int = SEQUENCE, factors: dict[str, fl
         totals.crossJoin(F.broadcast(whole))
         .withColumn("every", F.ceil(sequence * LEAST_TURN / earned))
         .select(F.col("source").alias("queue"), "every", (earned * F.col("every")).alias("turn_tokens"))
+        .withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
     )
     # A source has a turn in every ``every``-th round. Up to turn t it has sent the whole part of t * turn_tokens.
     begin = F.col("upto") - F.col("tokens")
@@ -104,7 +107,7 @@ def schedule(lengths: DataFrame, sequence: int = SEQUENCE, factors: dict[str, fl
         F.ceil(F.col("upto") / F.col("turn_tokens")) + 1,
     )
     sent = (
-        queued.join(shares, F.col("source") == F.col("queue"))
+        queued.join(shares, (F.col("source") == F.col("queue")) & (F.pmod("row", F.lit(_SPREAD)) == F.col("spread")))
         .select("row", "source", "every", "turn_tokens", "upto", begin.alias("begin"), F.explode(turns).alias("turn"))
         .withColumn("from", F.greatest("begin", F.floor((F.col("turn") - 1) * F.col("turn_tokens"))))
         .withColumn("length", F.least("upto", F.floor(F.col("turn") * F.col("turn_tokens"))) - F.col("from"))
