@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.formatting import format_money, format_share, label_or_dash
-from dealscope.functions.ranking import first_by
-from dealscope.operators.cells import as_cells, money_parts
+from dealscope.functions.ranking import first_by, utc_day
+from dealscope.operators.cells import as_cells, money_parts, selected_cells
 from dealscope.operators.selection import select_deals
 from dealscope.schema import STORED_FACTS
 
@@ -89,11 +89,11 @@ def kpis_by(deals: DataFrame, keys: list[str]) -> DataFrame:
 KPI_COLUMNS = ["deal_count", "disclosed_value_usd_m", "top_capability_area", "partner_share_pct"]
 
 
-def kpi_summary(selected: DataFrame, presets: DataFrame) -> DataFrame:
-    """One KPI row per preset, including presets that select nothing (0, 0.0, null, null)."""
-    kpis = kpis_by(selected, ["preset_id"])
-    return presets.select("preset_id").join(kpis, "preset_id", "left").select(
-        "preset_id",
+def kpi_summary(selected: DataFrame, presets: DataFrame, *keys: str) -> DataFrame:
+    """One KPI row per preset (and further ``keys``), including those that select nothing (0, 0.0, null, null)."""
+    groups = ["preset_id", *keys]
+    return presets.select(*groups).join(kpis_by(selected, groups), groups, "left").select(
+        *groups,
         F.coalesce("deal_count", F.lit(0)).cast("long").alias("deal_count"),
         F.coalesce("disclosed_value_usd_m", F.lit(0.0)).alias("disclosed_value_usd_m"),
         "top_capability_area",
@@ -101,6 +101,34 @@ def kpi_summary(selected: DataFrame, presets: DataFrame) -> DataFrame:
     )
 
 
+def _month_number(ts: Column) -> Column:
+    """UTC calendar months since year 0."""
+    day = utc_day(ts)
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def kpi_history(history: DataFrame, rows: DataFrame, presets: DataFrame) -> DataFrame:
+    """The KPI row of every preset as the table stood at the end of each month with deliveries, or between such months.
+
+    ``history`` holds the deals' states (``batches.deal_history``), ``rows`` the delivered rows. States
+    are summed up in cells by the months in which they stand first and last; only cells are then
+    repeated for every month.
+    """
+    first, last = rows.agg(_month_number(F.min("received_at")), _month_number(F.max("received_at"))).first()
+    first, last = F.lit(first).cast("int"), F.lit(last).cast("int")
+    states = history.withColumns(
+        {
+            "_from": F.greatest(_month_number(F.col("valid_from")), first),
+            "_to": F.least(_month_number(F.col("valid_to")) - 1, last),
+        }
+    ).where(F.col("_from") <= F.col("_to"))
+    month = F.explode(F.sequence("_from", "_to"))
+    monthly = selected_cells(states, presets, "_from", "_to").withColumn("_month", month)
+    every_month = presets.select("preset_id", F.explode(F.sequence(first, last)).alias("_month"))
+    first_day = F.make_date(F.floor(F.col("_month") / 12).cast("int"), F.col("_month") % 12 + 1, F.lit(1))
+    return kpi_summary(monthly, every_month, "_month").select("preset_id", first_day.alias("month"), *KPI_COLUMNS)
+
+
 def kpi_labels(summary: DataFrame) -> DataFrame:
     """The KPI row as display text: '$38,518M', the top area or '—', '62%' or '—'."""
     return summary.select(

@@ -125,7 +125,7 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # The most active area of a group: most deals, then newest deal, then smaller text.
-_TOP_AREA_SQL = """
+TOP_AREA_SQL = """
 area AS (
   SELECT {keys}, capability_area, count(*) AS n, max(announced_date) AS newest FROM {src} GROUP BY ALL
 ), top_area AS (
@@ -141,7 +141,7 @@ area AS (
 )"""
 
 KPI_SUMMARY_SQL = f"""
-WITH {SELECTION_SQL}, {_TOP_AREA_SQL.format(keys="preset_id", src="sel")}
+WITH {SELECTION_SQL}, {TOP_AREA_SQL.format(keys="preset_id", src="sel")}
 SELECT p.preset_id, CAST(coalesce(k.deal_count, 0) AS BIGINT) AS deal_count,
        coalesce(k.disclosed_value_usd_m, 0.0) AS disclosed_value_usd_m,
        t.top_capability_area, k.partner_share_pct
@@ -354,6 +354,6 @@ def yearly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 YEARLY_KPIS_SQL = f"""
-WITH {_TOP_AREA_SQL.format(keys="announced_year", src="deal_book")}
+WITH {TOP_AREA_SQL.format(keys="announced_year", src="deal_book")}
 SELECT announced_year, k.deal_count, k.disclosed_value_usd_m, t.top_capability_area, k.partner_share_pct
 FROM kpi k JOIN top_area t USING (announced_year)"""

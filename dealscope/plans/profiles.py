@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.operators import graph, ownership, profiles, sketches
+from dealscope.operators import graph, ownership, profiles, rivals, sketches
 from dealscope.plans.dashboard import deals_of
 
 
@@ -386,3 +386,26 @@ SELECT first(deal_id ORDER BY announced_date DESC, deal_id) AS deal_id, max(anno
        list(deal_id ORDER BY deal_id) AS report_ids,
        coalesce(first(deal_value_usd_m ORDER BY announced_date DESC, deal_id) FILTER (deal_value_disclosed), 0.0) AS disclosed_value_usd_m
 FROM n GROUP BY one, other, deal_type, number"""
+
+
+def posture_vs_rivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per acquirer and area: its own deals and posture beside those of all other companies."""
+    columns = ["acquirer", "target_or_partner", "capability_area", "build_buy_partner", "announced_date"]
+    return rivals.posture_vs_rivals(deals_of(spark, tables_dir, *columns))
+
+
+POSTURE_VS_RIVALS_SQL = """
+WITH company AS (SELECT DISTINCT acquirer AS company FROM deal_book),
+counted AS (
+  SELECT company, capability_area, build_buy_partner, acquirer = company OR target_or_partner = company AS own,
+         count(*) AS n, max(announced_date) AS newest
+  FROM company CROSS JOIN deal_book GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY company, capability_area, own ORDER BY n DESC, newest DESC, build_buy_partner) AS r
+  FROM counted
+)
+SELECT company, capability_area, CAST(coalesce(sum(n) FILTER (own), 0) AS BIGINT) AS own_deals,
+       max(build_buy_partner) FILTER (own AND r = 1) AS own_posture,
+       CAST(coalesce(sum(n) FILTER (NOT own), 0) AS BIGINT) AS rival_deals,
+       max(build_buy_partner) FILTER (NOT own AND r = 1) AS rival_posture
+FROM ranked GROUP BY company, capability_area"""
