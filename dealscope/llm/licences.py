@@ -121,6 +121,8 @@ UNKNOWN = "unknown"
 FEATURES = 1 << 13
 #: Corpus documents whose paragraphs serve as examples of no licence.
 SAMPLE_DOCUMENTS = 400
+#: The sample is small, and each step of the training reads all of it.
+TRAINING_TASKS = 8
 #: Share of the corpus's ordinary paragraphs that may pass as a notice.
 FALSE_ALARMS = 0.001
 #: A notice is at least this probable.
@@ -147,8 +149,9 @@ def _pairs(words: Column) -> Column:
 
 
 def _with_terms(paragraphs: DataFrame) -> DataFrame:
+    # A filter on what is computed from generated words can't move below them, where it would split the text again at each use.
     return (
-        paragraphs.withColumn("words", _terms(F.col("paragraph")))
+        paragraphs.withColumn("words", F.explode(F.array(_terms(F.col("paragraph")))))
         .withColumn("pairs", _pairs(F.col("words")))
         .withColumn("terms", F.concat("words", "pairs"))
     )
@@ -243,7 +246,7 @@ def train(documents: DataFrame) -> tuple[PipelineModel, list[str]]:
     blank = documents.sparkSession.createDataFrame([(NO_LICENCE, "", 3000.0)], "family string, paragraph string, weight double")
     said = documents.sparkSession.createDataFrame([(NO_LICENCE, t, 30.0) for t in NO_NOTICES], blank.schema)
     rows = examples.unionByName(ordinary).unionByName(blank).unionByName(said)
-    training = _with_terms(rows).withColumn("label", number).select("terms", "label", "weight").checkpoint()
+    training = _with_terms(rows).withColumn("label", number).select("terms", "label", "weight").checkpoint().coalesce(TRAINING_TASKS)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(family="multinomial", regParam=0.002, weightCol="weight", maxIter=60)
     return PipelineModel([hashing, regression.fit(hashing.transform(training))]), families
