@@ -58,6 +58,21 @@ def test_incomplete_folder_counts_as_absent(spark, scratch):
     assert loads == [1]
 
 
+def test_plain_parquet_files_are_a_table_unless_still_being_written(spark, scratch):
+    path = f"{scratch}/table"
+    deals(spark, {}, {}).repartition(2).write.parquet(f"{path}/region=all")
+    for name in ("_SUCCESS", "._SUCCESS.crc"):  # most other tools leave no marker
+        os.remove(f"{path}/region=all/{name}")
+
+    def load():
+        raise AssertionError("the table is complete")
+
+    assert deal_table.table_is_complete(spark, path) and deal_table.current_snapshot(spark, path) == path
+    assert len(deal_table.ensure_deal_table(spark, path, load).unpersist().collect()) == 2
+    os.makedirs(f"{path}/_temporary/0")
+    assert not deal_table.table_is_complete(spark, path)
+
+
 def test_empty_table_reads_with_schema(spark, scratch):
     path = f"{scratch}/table"
     deal_table.write_deal_table(deals(spark, {}).limit(0), path)
