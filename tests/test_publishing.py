@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
+
+import pytest
 
 from dealscope.operators import batches, metrics, profiles
-from dealscope.operators.ordering import with_neighbours
+from dealscope.operators.ordering import large_groups, with_neighbours
 from dealscope.operators.validation import conform_columns
 from dealscope.sources.feed import scan_raw_feed
 from rows import deals, feed, presets
@@ -14,11 +17,13 @@ from rows import deals, feed, presets
 MONDAY = dt.datetime(2025, 1, 6)
 
 
-def test_neighbours_of_a_group_that_fills_many_ranges(spark):
+@pytest.mark.parametrize("most", [1, 500, 100_000])
+def test_neighbours_of_a_group_that_fills_many_ranges(spark, most):
     rng = random.Random(5)
     keys = [("big", n) for n in range(900)] + [(f"g{n % 40}", n) for n in range(200)]
     rng.shuffle(keys)
-    ordered = with_neighbours(spark.createDataFrame(keys, "g string, n int"), ["g"], ["n"], ["n"])
+    rows = spark.createDataFrame(keys, "g string, n int")
+    ordered = with_neighbours(rows, ["g"], ["n"], ["n"], large_groups(rows, ["g"], most))
     by_group: dict[str, list[int]] = {}
     for group, n in sorted(keys):
         by_group.setdefault(group, []).append(n)
@@ -39,6 +44,19 @@ def _delivered(spark):
     return scan_raw_feed(first.unionByName(second).unionByName(second).unionByName(third))
 
 
+def _exchanged_by(df):
+    """The first key of each exchange of rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sorted(re.findall(r"Exchange \w+\((\w+)#", plan))
+
+
+def test_rows_are_exchanged_once_to_order_the_versions_of_a_deal(spark):
+    rows = _delivered(spark)
+    copies = _exchanged_by(rows)
+    assert _exchanged_by(batches.deal_versions(rows)) == sorted([*copies, "deal_id"])
+    assert _exchanged_by(batches.deal_history(rows, deals(spark, {}, {}))) == sorted([*copies, "deal_id"])
+
+
 def test_history_keeps_each_state_once(spark):
     history = batches.deal_history(_delivered(spark), deals(spark, {}, {}))
     got = sorted((r.deal_id, r.version, r.status, r.valid_from, r.valid_to) for r in history.collect())
