merge_accepted_batches: convert only the rows of accepted batches

Symptom: merging accepted batches cost most of its time in the pass over the feed, even when few batches were accepted.
Evidence: the pass checked every field of every feed row again, though an accepted batch has no failing row. Its stage took 45 s of task time for 1.2 million feed rows and 0.9 million stored deals.
Fix: rows are first joined with the accepted batches; the rest is dropped before conversion, and no row is checked a second time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1047 -> 686 s, shuffle 3.97 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4799 -> 2808 s, shuffle 23.80 -> 23.80 GB, spill 7.94 -> 8.47 GB, read 19.26 -> 19.26 GB, longest task 61 -> 22 s, peak JVM execution memory of a task 1040 -> 839 MB; with hot keys, at 1 GB of input CPU 1000 -> 680 s, shuffle 3.95 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -254,10 +254,13 @@ def merge_accepted_batches(book: DataFrame, rows: DataFrame, verdicts: DataFrame
     of the last accepted batch wins, and stored rows no accepted batch touches stay.
     It is one hash aggregate keyed on deal_id that keeps the row with the largest
     (arrival, batch_id) version, so a hot deal_id is combined map-side.
+
+    ``verdicts`` are those of :func:`batch_gate` on the same ``rows``: an accepted batch holds no failing
+    row, so its rows are not checked again. Rows of other batches are dropped before anything is converted.
     """
     accepted = verdicts.where("accepted").select("batch_id", F.col("received_at").alias("_at"))
     incoming = (
-        conform(rows.where(~failed_column()))
+        conform(rows.join(accepted, "batch_id", "left_semi"))
         .join(accepted, "batch_id")
         .select(
             F.struct(F.lit(1).alias("src"), F.col("_at"), F.col("batch_id")).alias("_version"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from dealscope.operators import batches, validation
 from dealscope.schema import DEAL_FIELDS
+from dealscope.session import written
 from dealscope.sources import deal_table
-from dealscope.sources.feed import scan_raw_feed
+from dealscope.sources.feed import read_feed, scan_raw_feed
 from rows import deals, feed, raw_row
 
 
@@ -128,6 +129,18 @@ def test_batches_are_applied_once_and_resume(spark, scratch):
     assert sorted(r.batch_id for r in deal_table.applied_batches(spark, path).collect()) == [1, 2]
 
 
+def test_rows_are_not_checked_again_to_merge_accepted_batches(spark, scratch):
+    accepted = feed(spark, {"status": "Pending"}, batch_id=1)
+    refused = feed(spark, {"status": "Blocked"}, {"deal_id": "D9", "status": "Done"}, batch_id=2)
+    unnumbered = feed(spark, {"status": "Unwound"}, batch_id=None)
+    accepted.unionByName(refused).unionByName(accepted).unionByName(unnumbered).write.parquet(f"{scratch}/feed")
+    rows = scan_raw_feed(read_feed(spark, f"{scratch}/feed"))
+    merged = batches.merge_accepted_batches(deals(spark, {}, {}), rows, written(batches.batch_gate(rows), "verdicts"))
+    assert {r.deal_id: r.status for r in merged.collect()} == {"D1": "Pending", "D2": "Completed"}
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi, (batch_id" in plan and "length(" not in plan  # only the check of a row measures its rationale
+
+
 def _write_csv(path, header, *rows, line_end="\r\n"):
     with open(path, "w", encoding="utf-8", newline="") as out:
         writer = csv.writer(out, lineterminator=line_end)
