@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from dealscope.functions.coerce import parse_flag, parse_iso_date, parse_number
 from dealscope.operators import validation
-from dealscope.sources.feed import scan_raw_feed
-from rows import feed
+from dealscope.schema import DEAL_FIELDS
+from dealscope.sources.deal_files import write_deal_files
+from dealscope.sources.feed import null_tokens, read_feed, read_feed_csv, scan_raw_feed
+from rows import deals, feed
 
 
 def _one(spark, fn, text):
@@ -109,6 +112,41 @@ def test_rationale_length_after_unicode_strip(spark):
     assert _report(spark, strategic_rationale="a b" + "c" * 17) == []
 
 
+def test_rows_fail_exactly_when_the_report_names_them(spark):
+    # made-up cells at the edges of each rule
+    cells = {
+        "announced_date": ["0000-01-01", "0001-01-01", "2019-02-30", "2019-02-03T00:00:00", "2019-02-03\n"],
+        "deal_value_usd_m": ["-0", "-0.1", "-5x", "1e400", "-1e400", "1e-400", "NaN", "inf", "7.", "."],
+        "deal_value_disclosed": ["YES", "off", "maybe", " 1"],
+        "strategic_rationale": ["a" * 20, " " + "a" * 19 + " ", "　" + "a" * 20],
+        **{field: [domain[0], domain[0].upper(), domain[0] + " "] for field, domain in validation.ENUM_DOMAINS.items()},
+    }
+    edges = [{field: text} for field in DEAL_FIELDS for text in [*cells.get(field, ["", " "]), "NA", None]]
+    rows = scan_raw_feed(feed(spark, {}, *edges))
+    named = {r.row_index for r in validation.validation_report(rows).collect()}
+    failed = {r.row_index: r.failed for r in validation.flag_failed(rows).collect()}
+    assert len(failed) == len(edges) + 1 and {i for i, fails in failed.items() if fails} == named
+    assert {r.row_index for r in validation.conform_columns(rows).collect()} == failed.keys() - named
+
+
+def _largest_method(df):
+    """Bytes of the longest method generated for the query; the JVM never compiles one of over 8000."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", df._jdf.queryExecution().explainString(mode))))
+
+
+def test_row_checks_stay_short_enough_to_be_compiled(spark, scratch):
+    feed(spark, {}).write.parquet(f"{scratch}/feed")
+    write_deal_files(deals(spark, {}), f"{scratch}/csv")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans have no code before they run
+    try:
+        delivered, files = scan_raw_feed(read_feed(spark, f"{scratch}/feed")), null_tokens(read_feed_csv(spark, f"{scratch}/csv"))
+        assert _largest_method(validation.conform_columns(delivered)) < 8000
+        assert _largest_method(validation.flag_failed(files).select("deal_id", "failed")) < 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_several_faults_give_several_rows(spark):
     got = _report(spark, announced_date="2019-02-30", build_buy_partner="Partnership", deal_value_disclosed="maybe")
     assert got == [
@@ -138,8 +176,6 @@ def test_conform_strips_only_the_rationale(spark):
 
 
 def test_flag_value_check(spark):
-    from rows import deals
-
     df = deals(
         spark,
         {"deal_value_disclosed": True, "deal_value_usd_m": 10.0},
