match_new_deals: cut only busy pairs of companies into time slices

Symptom: looking for likely repeats of new deals shuffled over three times the size of its tables.
Evidence: every new deal was copied to three time slices before the exchange: 192 of 313 MB shuffled, though slices only help companies with very many deals together.
Fix: both sides are written once with their cleaned names, and deals are counted per pair of companies and type. Only pairs with more than 1000 deals are compared by time slice, as before; all other new deals are exchanged once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1790 -> 831 s, shuffle 3.40 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.62 GB, longest task 73 -> 16 s, peak JVM execution memory of a task 579 -> 579 MB; at 6 GB of input CPU 9228 -> 3598 s, shuffle 20.76 -> 13.36 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 9.79 GB, longest task 108 -> 29 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 1719 -> 767 s, shuffle 3.37 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.61 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -224,24 +224,32 @@ def latest_deals(rows: DataFrame, book: DataFrame) -> DataFrame:
     return delivered.union(stored).groupBy("deal_id").agg(last).select("row.*")
 
 
-def match_new_deals(new: DataFrame, book: DataFrame, max_days: int = 90) -> DataFrame:
+def match_new_deals(new: DataFrame, book: DataFrame, max_days: int = 90, most: int = 1000) -> DataFrame:
     """Stored deals that a newly delivered deal probably repeats under another id.
 
     Both name the same two companies in either order (case and white space aside), have the same type
-    and were announced at most ``max_days`` apart. The join also uses the time slice, so a pair of
-    companies with very many deals is compared within neighbouring slices only.
+    and were announced at most ``max_days`` apart. Companies with more than ``most`` such deals are busy: the
+    join then also uses the time slice, so that their deals are compared within neighbouring slices only. For
+    that a new deal is copied to three slices; those of all other companies are exchanged once.
     """
     one, other = canonical_text(F.col("acquirer")), canonical_text(F.col("target_or_partner"))
     same = [F.least(one, other).alias("_a"), F.greatest(one, other).alias("_b"), F.col("deal_type")]
-    slice_of = F.floor(F.unix_date("announced_date") / (max_days + 1))
-    stored = book.select(
-        *same, slice_of.alias("_slice"), F.col("deal_id").alias("match_id"), F.col("announced_date").alias("_stored_date")
-    )
-    near = F.explode(F.array(slice_of - 1, slice_of, slice_of + 1)).alias("_slice")
+    pair = F.xxhash64("_a", "_b", "deal_type")
+    stored = book.select(*same, F.col("deal_id").alias("match_id"), F.col("announced_date").alias("_stored_date"))
+    stored = written(stored.withColumn("_pair", pair), "stored-pairs")
+    new = new.select(*same, "batch_id", "row_index", "deal_id", "announced_date")
+    new = written(new.withColumn("_pair", pair), "new-pairs")
+    busy = large_groups(new.select("_pair").union(stored.select("_pair")), ["_pair"], most).withColumn("_busy", F.lit(True))
+
+    def slice_of(day: str) -> Column:
+        return F.when(F.col("_busy"), F.floor(F.unix_date(day) / (max_days + 1))).otherwise(0)
+
+    own = slice_of("announced_date")
+    near = F.explode(F.when(F.col("_busy"), F.array(own - 1, own, own + 1)).otherwise(F.array(own))).alias("_slice")
     apart = F.abs(F.datediff("announced_date", "_stored_date"))
     return (
-        new.select(*same, near, "batch_id", "row_index", "deal_id", "announced_date")
-        .join(stored, ["_a", "_b", "deal_type", "_slice"])
+        new.join(busy, "_pair", "left").select(*new.drop("_pair").columns, near)
+        .join(stored.join(busy, "_pair", "left").withColumn("_slice", slice_of("_stored_date")), ["_a", "_b", "deal_type", "_slice"])
         .select("batch_id", "row_index", "deal_id", "match_id", apart.alias("days_apart"))
         .where(F.col("days_apart") <= max_days)
     )

@@ -77,7 +77,8 @@ def test_latest_deals_and_what_changed_for_presets(spark):
     assert [tuple(r) for r in changes] == [(1, 1, 0, 1)]
 
 
-def test_likely_repeats_ignore_order_case_and_space(spark):
+@pytest.mark.parametrize("most", [0, 3, 1000])
+def test_likely_repeats_ignore_order_case_and_space(spark, most):
     book = deals(
         spark,
         {"announced_date": dt.date(2020, 1, 31), "acquirer": "beta  air ", "target_or_partner": "ALPHA AIR"},  # 91 days
@@ -87,7 +88,7 @@ def test_likely_repeats_ignore_order_case_and_space(spark):
         {"target_or_partner": "Beta Air/Gamma"},
     )
     new = conform_columns(scan_raw_feed(feed(spark, {"deal_id": "N1"})))
-    got = sorted((r.deal_id, r.match_id, r.days_apart) for r in batches.match_new_deals(new, book).collect())
+    got = sorted((r.deal_id, r.match_id, r.days_apart) for r in batches.match_new_deals(new, book, most=most).collect())
     assert got == [("N1", "D2", 90), ("N1", "D3", 90)]
 
 
